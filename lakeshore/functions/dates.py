@@ -21,7 +21,7 @@ def is_iso_date_text(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """The date written exactly as ``yyyy-MM-dd`` and valid, else NULL."""
     v = _col(c)
-    return F.when(is_iso_date_text(v), F.try_to_date(v, F.lit("yyyy-MM-dd")))
+    return F.when(is_iso_date_text(v), F.try_to_date(v, "yyyy-MM-dd"))
 
 
 def date_key(d: Column | str) -> Column:

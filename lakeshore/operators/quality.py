@@ -91,3 +91,24 @@ class ForeignKey:
     column: str
     parent_table: str
     parent_column: str
+
+
+def unique_by_key(df: DataFrame, keys: list[str], what: str = "rows") -> DataFrame:
+    """One row per key: identical rows collapse, different rows raise.
+
+    A single aggregate keyed on ``keys`` carries the row's minimum and
+    maximum; they differ only when the key holds two different rows, which
+    raises when the data runs. Copies collapse in the map tasks.
+    """
+    others = [c for c in df.columns if c not in keys]
+    row = F.struct(*[F.col(quote_name(c)) for c in others])
+    agg = df.groupBy(*[F.col(quote_name(k)) for k in keys]).agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    label = F.concat_ws(", ", *[F.coalesce(F.col(quote_name(k)).cast("string"), F.lit("NULL"))
+                               for k in keys])
+    checked = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).otherwise(
+        F.raise_error(F.concat(F.lit(f"two different {what} for key ({', '.join(keys)}) = ("),
+                               label, F.lit(")"))))
+    out = agg.select(*[F.col(quote_name(k)) for k in keys], checked.alias("_row"))
+    return out.select(*[F.col(quote_name(k)) for k in keys],
+                      *[F.col(f"_row.{quote_name(c)}").alias(c) for c in others])

@@ -201,3 +201,37 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
+def publish_checked(df: DataFrame, name: str, not_null: list[str] | None = None) -> int:
+    """Typed overwrite that validates while it writes and publishes only a
+    clean load.
+
+    Rows are cast and ordered to the declared table, written to a fresh
+    folder while an observation counts rows and NULLs in the ``not_null``
+    columns, and the table is switched to the new folder only when every
+    count is zero. A failing load leaves the table as it was (its folder,
+    made by this call, is removed). Returns the loaded row count.
+    """
+    from pyspark.sql import Observation
+
+    from lakeshore.operators.quality import QualityError
+
+    spark = df.sparkSession
+    conformed = conform(df, spark.table(name).schema)
+    checks = [F.count(F.lit(1)).alias("_rows")] + [
+        F.count_if(F.col(quote_name(c)).isNull()).alias(c) for c in (not_null or [])]
+    obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
+    current = table_location(spark, name).rstrip("/")
+    fresh = f"{current}__v{uuid.uuid4().hex[:12]}"
+    conformed.observe(obs, *checks).write.mode("errorifexists").parquet(fresh)
+    metrics = obs.get
+    bad = {c: metrics[c] for c in (not_null or []) if metrics[c]}
+    if bad:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(fresh)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        raise QualityError(f"NOT NULL violated in {name}: {bad}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(fresh)}")
+    spark.sql(f"REFRESH TABLE {name}")
+    return int(metrics["_rows"])
