@@ -113,15 +113,36 @@ def append_by_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def sql_literal(value) -> str:
+    """A typed SQL literal for a Python value (strings escaped)."""
+    import datetime as dt
+    from decimal import Decimal
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"{value}L" if abs(value) > 2**31 - 1 else str(value)
+    if isinstance(value, float):
+        return f"CAST({value!r} AS DOUBLE)"
+    if isinstance(value, Decimal):
+        return f"{value}BD"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP {sql_string(value.isoformat(sep=' '))}"
+    if isinstance(value, dt.date):
+        return f"DATE {sql_string(value.isoformat())}"
+    if isinstance(value, str):
+        return sql_string(value)
+    raise TypeError(f"no SQL literal for {type(value).__name__}")
+
+
 def insert_values(spark: SparkSession, name: str, rows: list[tuple]) -> str:
-    """Append literal rows, typed to the table's columns (values are bound
-    as parameters, never spliced into the statement)."""
+    """Append literal rows (``INSERT INTO t VALUES ...``), typed to the
+    table's columns; every value is rendered as an escaped SQL literal."""
     if not rows:
         return name
-    width = len(rows[0])
-    placeholders = ", ".join("(" + ", ".join("?" for _ in range(width)) + ")" for _ in rows)
-    args = [v for r in rows for v in r]
-    spark.sql(f"INSERT INTO {name} VALUES {placeholders}", args=args)
+    values = ", ".join("(" + ", ".join(sql_literal(v) for v in r) + ")" for r in rows)
+    spark.sql(f"INSERT INTO {name} VALUES {values}")
     return name
 
 
