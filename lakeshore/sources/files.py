@@ -67,11 +67,21 @@ def _first_extension(spark: SparkSession, path: str) -> str:
     raise ValueError(f"no data files under {path!r}")
 
 
+def widen_integers(df: DataFrame) -> DataFrame:
+    """INT columns as BIGINT, so ids inferred from one batch of files never
+    overflow on the next."""
+    from pyspark.sql.types import IntegerType
+    return df.select(*[F.col(f"`{f.name}`").cast("bigint").alias(f.name)
+                       if isinstance(f.dataType, IntegerType) else F.col(f"`{f.name}`")
+                       for f in df.schema.fields])
+
+
 def read_files(spark: SparkSession, path: str | None = None, format: str | None = None,
                **options) -> DataFrame:
     """Generic file read: format from the extension, options passed through.
 
-    CSV defaults to a header row and inferred types. ``path`` is required.
+    CSV defaults to a header row and inferred types, whole numbers read as
+    BIGINT. ``path`` is required.
     """
     if not path:
         raise ValueError("read_files needs a path")
@@ -80,7 +90,10 @@ def read_files(spark: SparkSession, path: str | None = None, format: str | None
     if fmt == "csv":
         opts.setdefault("header", "true")
         opts.setdefault("inferSchema", "true")
-    return spark.read.format(fmt).options(**opts).load(path)
+    df = spark.read.format(fmt).options(**opts).load(path)
+    if fmt == "csv" and opts.get("inferSchema", "").lower() == "true":
+        df = widen_integers(df)
+    return df
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
