@@ -16,7 +16,10 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "inferSchema": "false"}
+# Reading back: an empty unquoted cell is NULL and a quoted "" is the empty
+# string; a nullValue that never occurs keeps Spark from folding "" to NULL.
+CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "inferSchema": "false",
+                    "nullValue": "\u0000<null>\u0000"}
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite", safe: bool = True) -> str:

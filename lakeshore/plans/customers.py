@@ -132,3 +132,114 @@ def customers_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.open(spark, "dev", isolated=True)
     path = lake.path("exports", "customers_sheet")
     return export_sheet(current_customers(_customer_feed(spark, folder)), path)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------
+
+CUSTOMER_ATTRIBUTES_SQL = ", ".join(CUSTOMER_ATTRIBUTES)
+VIEW_COLUMNS_SQL = ", ".join(VIEW_COLUMNS)
+
+CUSTOMER_EVENTS_CTE = f"""
+events AS (SELECT DISTINCT customer_id, {CUSTOMER_ATTRIBUTES_SQL}, operation, sequenceNum FROM customer_feed),
+latest AS (SELECT * FROM events
+           QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY sequenceNum DESC) = 1),
+current_customers AS (SELECT customer_id, {CUSTOMER_ATTRIBUTES_SQL} FROM latest
+                      WHERE operation IS DISTINCT FROM 'DELETE')"""
+
+CURRENT_CUSTOMERS_SQL = f"WITH {CUSTOMER_EVENTS_CTE} SELECT * FROM current_customers"
+
+CUSTOMERS_SCD2_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE},
+versions AS (SELECT *, lead(sequenceNum) OVER (PARTITION BY customer_id ORDER BY sequenceNum) AS valid_to
+             FROM events)
+SELECT customer_id, {CUSTOMER_ATTRIBUTES_SQL}, sequenceNum AS valid_from, valid_to FROM versions
+WHERE operation IS DISTINCT FROM 'DELETE'
+"""
+
+CUSTOMER_COUNTRY_COUNTS_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE}
+SELECT upper(trim(country)) AS country_key, count(*) AS customers FROM current_customers GROUP BY 1
+"""
+
+MASK_EMAIL_SQL = """
+SELECT DISTINCT email_address,
+  left(email_address, 1) || repeat('*', greatest(instr(email_address, '@') - 2, 0)) ||
+  CASE WHEN instr(email_address, '@') >= 2 THEN substring(email_address, instr(email_address, '@') - 1)
+       WHEN instr(email_address, '@') = 1 THEN email_address ELSE right(email_address, 1) END AS masked_email
+FROM customer_feed WHERE email_address IS NOT NULL
+"""
+
+MASK_KEEP_LAST_SQL = """
+SELECT DISTINCT email_address,
+  CASE WHEN length(email_address) <= 2 THEN email_address
+       ELSE repeat('*', length(email_address) - 2) || right(email_address, 2) END AS masked
+FROM customer_feed WHERE email_address IS NOT NULL
+"""
+
+MASK_KEEP_FIRST_SQL = """
+SELECT DISTINCT phone_number,
+  CASE WHEN length(phone_number) <= 2 THEN phone_number
+       ELSE left(phone_number, 2) || repeat('*', length(phone_number) - 2) END AS masked
+FROM customer_feed WHERE phone_number IS NOT NULL
+"""
+
+_VIEW_ATTRS_BEFORE_EMAIL = "customer_id, first_name, last_name"
+_VIEW_ATTRS_AFTER_ADDRESS = "city, state, country, continent, postal_zip_code, gender"
+
+CUSTOMERS_REDACTED_VIEW_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE}
+SELECT {_VIEW_ATTRS_BEFORE_EMAIL}, 'REDACTED' AS email_address, phone_number, 'REDACTED' AS address,
+       {_VIEW_ATTRS_AFTER_ADDRESS}
+FROM current_customers
+"""
+
+CUSTOMERS_GEO_VIEW_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE}
+SELECT {VIEW_COLUMNS_SQL} FROM current_customers WHERE country = 'Japan'
+"""
+
+CUSTOMERS_MASKED_VIEW_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE}
+SELECT {_VIEW_ATTRS_BEFORE_EMAIL},
+       CASE WHEN length(email_address) <= 2 THEN email_address
+            ELSE repeat('*', length(email_address) - 2) || right(email_address, 2) END AS email_address,
+       phone_number, address, {_VIEW_ATTRS_AFTER_ADDRESS}
+FROM current_customers
+"""
+
+CUSTOMERS_BY_COUNTRY_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE} SELECT * FROM current_customers WHERE country = 'Japan'
+"""
+
+
+def _csv_cell(c: str) -> str:
+    return (f"CASE WHEN left({c}, 1) IN ('=', '+', '-', '@', chr(9), chr(13)) "
+            f"THEN '''' || {c} ELSE {c} END AS {c}")
+
+
+CUSTOMERS_CSV_EXPORT_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE}
+SELECT CAST(customer_id AS VARCHAR) AS customer_id, {", ".join(_csv_cell(c) for c in CUSTOMER_ATTRIBUTES)}
+FROM current_customers
+"""
+
+EXPORT_APPEND_CHECKED_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE},
+exported AS (SELECT CAST(customer_id AS VARCHAR) AS customer_id,
+             {", ".join(_csv_cell(c) for c in CUSTOMER_ATTRIBUTES)}, country AS raw_country
+             FROM current_customers)
+SELECT * EXCLUDE (raw_country) FROM exported
+UNION ALL SELECT * EXCLUDE (raw_country) FROM exported WHERE raw_country = 'Japan'
+"""
+
+
+def _sheet_cell(c: str) -> str:
+    clean = f"regexp_replace({c}, '[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F]', '', 'g')"
+    return (f"CASE WHEN left({clean}, 1) IN ('=', '+', '-', '@', chr(9), chr(13)) "
+            f"THEN '''' || {clean} ELSE {clean} END AS {c}")
+
+
+CUSTOMERS_SHEET_EXPORT_SQL = f"""
+WITH {CUSTOMER_EVENTS_CTE}
+SELECT customer_id, {", ".join(_sheet_cell(c) for c in CUSTOMER_ATTRIBUTES)} FROM current_customers
+"""

@@ -40,3 +40,29 @@ def product_master_merge(spark: SparkSession, folder: str) -> DataFrame:
     save_table(current_products(changes.filter(F.col("file_modified_ts") < cutoff)), target, "overwrite")
     upsert_product_master(lake, changes.filter(F.col("file_modified_ts") >= cutoff))
     return spark.table(target)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------
+
+PRODUCT_COLUMNS_SQL = "product_id, sku, product_name, product_category, brand, unit_cost"
+
+PRODUCTS_SCD1_SQL = f"""
+WITH events AS (SELECT DISTINCT {PRODUCT_COLUMNS_SQL}, operation, seqNum FROM product_feed),
+latest AS (SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY seqNum DESC) = 1)
+SELECT {PRODUCT_COLUMNS_SQL} FROM latest WHERE operation IS DISTINCT FROM 'DELETE'
+"""
+
+PRODUCT_MASTER_MERGE_SQL = f"""
+WITH old_events AS (SELECT DISTINCT {PRODUCT_COLUMNS_SQL}, operation, seqNum FROM product_feed
+                    WHERE file_modified_ts < TIMESTAMP '2026-01-01 00:00:00'),
+old_latest AS (SELECT * FROM old_events
+               QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY seqNum DESC) = 1),
+target AS (SELECT {PRODUCT_COLUMNS_SQL} FROM old_latest WHERE operation IS DISTINCT FROM 'DELETE'),
+new_events AS (SELECT DISTINCT {PRODUCT_COLUMNS_SQL}, seqNum FROM product_feed
+               WHERE file_modified_ts >= TIMESTAMP '2026-01-01 00:00:00'
+                 AND operation IS DISTINCT FROM 'DELETE'),
+source AS (SELECT {PRODUCT_COLUMNS_SQL} FROM new_events
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY seqNum DESC) = 1)
+SELECT * FROM target t WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.product_id = t.product_id)
+UNION ALL SELECT * FROM source
+"""

@@ -241,3 +241,122 @@ def prep_flow_sql_source(spark: SparkSession, folder: str) -> DataFrame:
         source={"tableName": STORE_LINES_SQL, "isExpression": True}, condition=None,
         output={"type": "table", "table": target, "write_mode": "overwrite"}))
     return spark.table(target)
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------
+
+SALES_DATA_COLUMNS_SQL = ("order_id, customer_id, transaction_id, product_id, store_id, quantity, "
+                          "discount_amount, total_amount, order_date")
+ISO_DATE_SQL = "regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+
+SALES_FILTER_SPLIT_SQL = """
+SELECT *, coalesce(quantity > 0 AND total_amount >= discount_amount, false) AS kept FROM sales_feed
+"""
+
+METRIC_QUERY_SQL = """
+SELECT substring(order_date, 1, 7) AS order_month, store_id,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue, COUNT(*) AS line_count
+FROM sales_feed GROUP BY 1, 2
+"""
+
+SALES_NOT_NULL_SQL = """
+SELECT 'order_id' AS column_name, count(*) FILTER (WHERE order_id IS NULL) AS null_count FROM sales_feed
+UNION ALL SELECT 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM sales_feed
+UNION ALL SELECT 'product_id', count(*) FILTER (WHERE product_id IS NULL) FROM sales_feed
+UNION ALL SELECT 'store_id', count(*) FILTER (WHERE store_id IS NULL) FROM sales_feed
+UNION ALL SELECT 'order_date', count(*) FILTER (WHERE order_date IS NULL) FROM sales_feed
+"""
+
+STOCK_PRIMARY_KEY_SQL = """
+SELECT snapshot_date, product_id, store_id, count(*) AS row_count FROM stock_counts
+GROUP BY ALL HAVING count(*) > 1 OR snapshot_date IS NULL OR product_id IS NULL OR store_id IS NULL
+"""
+
+FOREIGN_KEY_SQL = """
+SELECT 'sales_customer' AS fk_name, customer_id AS key_value, count(*) AS child_rows FROM sales_feed s
+WHERE customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customer_feed c WHERE c.customer_id = s.customer_id)
+GROUP BY 2
+UNION ALL
+SELECT 'sales_product', product_id, count(*) FROM sales_feed s
+WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product_feed p WHERE p.product_id = s.product_id)
+GROUP BY 2
+UNION ALL
+SELECT 'sales_store', CAST(store_id AS BIGINT), count(*) FROM sales_feed s
+WHERE store_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stores t WHERE t.store_id = s.store_id)
+GROUP BY 2
+UNION ALL
+SELECT 'return_line', transaction_id, count(*) FROM return_requests r
+WHERE transaction_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM sales_feed s WHERE s.transaction_id = r.transaction_id)
+GROUP BY 2
+"""
+
+NET_SALES_BY_STORE_SQL = f"""
+WITH lines AS (SELECT DISTINCT {SALES_DATA_COLUMNS_SQL} FROM sales_feed),
+per AS (
+  SELECT store_id, count(*) AS lines, SUM(CAST(total_amount AS DECIMAL(18,2))) AS gross,
+         SUM(CAST(total_amount AS DECIMAL(18,2)) - CAST(coalesce(discount_amount, 0) AS DECIMAL(18,2))) AS net
+  FROM lines GROUP BY store_id)
+SELECT p.store_id, s.store_name, p.lines, CAST(p.gross AS DOUBLE) AS gross, CAST(p.net AS DOUBLE) AS net
+FROM per p LEFT JOIN stores s ON p.store_id = s.store_id
+"""
+
+ORDER_MONTH_REVENUE_SQL = f"""
+SELECT substring(order_date, 1, 7) AS month,
+       CAST(ROUND(SUM(CAST(total_amount AS DECIMAL(18,2))), 2) AS DOUBLE) AS revenue, count(*) AS lines
+FROM sales_feed WHERE {ISO_DATE_SQL} GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH s AS (
+  SELECT regexp_extract(source_file, '([0-9]{{4}}-[0-9]{{2}})', 1) AS arrival_month,
+         substring(order_date, 1, 7) AS order_month
+  FROM sales_feed WHERE {ISO_DATE_SQL})
+SELECT arrival_month, count(*) AS lines,
+       count(*) FILTER (WHERE order_month < arrival_month) AS late_lines,
+       CAST(coalesce(max(CASE WHEN order_month < arrival_month THEN
+         (CAST(substring(arrival_month, 1, 4) AS INT) * 12 + CAST(substring(arrival_month, 6, 2) AS INT))
+         - (CAST(substring(order_month, 1, 4) AS INT) * 12 + CAST(substring(order_month, 6, 2) AS INT))
+       END), 0) AS INTEGER) AS max_lag_months
+FROM s GROUP BY 1
+"""
+
+DUPLICATE_FILES_SQL = f"""
+WITH r AS (SELECT source_file, {SALES_DATA_COLUMNS_SQL}, count(*) AS c FROM sales_feed GROUP BY ALL),
+f AS (SELECT source_file, sum(c) AS n, count(*) AS d FROM r GROUP BY 1),
+pairs AS (SELECT a.source_file AS file_a, b.source_file AS file_b, a.n, a.d
+          FROM f a JOIN f b ON a.n = b.n AND a.d = b.d AND a.source_file < b.source_file),
+matched AS (
+  SELECT p.file_a, p.file_b, p.n, p.d, count(*) AS m
+  FROM pairs p JOIN r ra ON ra.source_file = p.file_a JOIN r rb ON rb.source_file = p.file_b
+   AND ra.order_id IS NOT DISTINCT FROM rb.order_id AND ra.customer_id IS NOT DISTINCT FROM rb.customer_id
+   AND ra.transaction_id IS NOT DISTINCT FROM rb.transaction_id AND ra.product_id IS NOT DISTINCT FROM rb.product_id
+   AND ra.store_id IS NOT DISTINCT FROM rb.store_id AND ra.quantity IS NOT DISTINCT FROM rb.quantity
+   AND ra.discount_amount IS NOT DISTINCT FROM rb.discount_amount
+   AND ra.total_amount IS NOT DISTINCT FROM rb.total_amount AND ra.order_date IS NOT DISTINCT FROM rb.order_date
+   AND ra.c = rb.c
+  GROUP BY 1, 2, 3, 4)
+SELECT file_a, file_b, CAST(n AS BIGINT) AS rows FROM matched WHERE m = d
+"""
+
+SALES_RESCUED_SQL = f"""
+SELECT order_id, customer_id, transaction_id, product_id, store_id, quantity, discount_amount, total_amount,
+       CASE WHEN {ISO_DATE_SQL} THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) END AS order_date,
+       source_file, file_modified_ts,
+       CASE WHEN order_date IS NOT NULL
+             AND (NOT {ISO_DATE_SQL} OR try_strptime(order_date, '%Y-%m-%d') IS NULL)
+            THEN CAST(json_object('order_date', order_date) AS VARCHAR) END AS _rescued_data
+FROM sales_feed
+"""
+
+SALES_JSON_EXPORT_SQL = f"SELECT {SALES_DATA_COLUMNS_SQL} FROM sales_feed"
+
+STORE_INSERT_VALUES_SQL = """
+SELECT store_id, store_name, region, channel, opened_on FROM stores
+UNION ALL SELECT 9001, 'Pop-up Harbour', 'East', 'In-Store', DATE '2026-11-01'
+UNION ALL SELECT 9002, 'Web Shop 9002', NULL, 'Online', DATE '2026-12-01'
+"""
+
+CENSUS_PREP_FLOW_SQL = "SELECT * FROM census_income WHERE age >= 0 AND workclass IS NOT NULL"
+
+PREP_FLOW_SQL_SOURCE_SQL = STORE_LINES_SQL

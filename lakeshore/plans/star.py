@@ -230,3 +230,107 @@ def customer_segment_sales(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("_rev").cast("decimal(22,2)").alias("revenue"))
     return out.withColumn("revenue_per_customer",
                           (F.col("revenue") / F.col("customers")).cast("double"))
+
+
+# -- reference SQL (DuckDB, tables as views under their names) -------------
+
+def _reference_ctes() -> str:
+    from lakeshore.plans.customers import CUSTOMER_EVENTS_CTE
+    from lakeshore.plans.products import PRODUCTS_SCD1_SQL
+    return f"""
+lines AS (
+  SELECT DISTINCT order_id, customer_id, transaction_id, product_id, store_id, quantity, discount_amount,
+                  total_amount, order_date
+  FROM sales_feed
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL
+    AND total_amount IS NOT NULL AND quantity > 0
+    AND regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL),
+fact_sales AS (
+  SELECT transaction_id AS line_id, order_id,
+         CAST(strftime(CAST(order_date AS DATE), '%Y%m%d') AS INTEGER) AS date_key,
+         CAST(order_date AS DATE) AS d,
+         product_id AS product_key, customer_id AS customer_key, store_id AS store_key, quantity,
+         CAST(((CAST(round(total_amount * 100) AS BIGINT) * 2 + quantity) // (2 * quantity)) * 0.01
+              AS DECIMAL(10,2)) AS unit_price,
+         CAST(total_amount AS DECIMAL(12,2)) AS revenue
+  FROM lines),
+current_products AS ({PRODUCTS_SCD1_SQL}),
+dim_product AS (SELECT product_id AS product_key, sku, product_name, product_category AS category, brand,
+                       CAST(unit_cost AS DECIMAL(10,2)) AS unit_cost FROM current_products),
+{CUSTOMER_EVENTS_CTE},
+first_seen AS (SELECT customer_id, min(sequenceNum) AS s FROM customer_feed GROUP BY 1),
+dim_customer AS (
+  SELECT c.customer_id AS customer_key, c.first_name || ' ' || c.last_name AS customer_name, c.segment,
+         c.continent AS region, DATE '1970-01-01' + CAST(floor(f.s / 86400000) AS INTEGER) AS signup_date
+  FROM current_customers c LEFT JOIN first_seen f USING (customer_id)),
+dim_store AS (SELECT store_id AS store_key, store_name, region, channel FROM stores),
+requests AS (SELECT DISTINCT * FROM return_requests),
+fact_returns AS (
+  SELECT r.return_id, l.line_id, l.order_id, l.date_key, l.product_key, l.customer_key,
+         CASE WHEN r.quantity IS NULL THEN NULL ELSE least(r.quantity, l.quantity) END AS quantity,
+         CAST((CASE WHEN r.quantity IS NULL THEN NULL ELSE least(r.quantity, l.quantity) END) * l.unit_price
+              AS DECIMAL(12,2)) AS return_amount,
+         r.return_reason
+  FROM requests r JOIN fact_sales l ON r.transaction_id = l.line_id)"""
+
+
+def _with(select: str) -> str:
+    return f"WITH {_reference_ctes()}\n{select}"
+
+
+SALES_FACT_SQL = _with("SELECT * EXCLUDE (d) FROM fact_sales")
+PRODUCT_DIMENSION_SQL = _with("SELECT * FROM dim_product")
+CUSTOMER_DIMENSION_SQL = _with("SELECT * FROM dim_customer")
+STORE_DIMENSION_SQL = _with("SELECT * FROM dim_store")
+RETURNS_FACT_SQL = _with("SELECT * FROM fact_returns")
+
+INVENTORY_FACT_SQL = """
+WITH last AS (SELECT date_trunc('month', max(snapshot_date)) AS m FROM stock_counts),
+months AS (SELECT CAST(unnest(generate_series(m - INTERVAL 5 MONTH, m, INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM last),
+pairs AS (SELECT DISTINCT product_id, store_id FROM stock_counts),
+latest AS (SELECT * FROM stock_counts
+           QUALIFY row_number() OVER (PARTITION BY snapshot_date, product_id, store_id ORDER BY counted_at DESC) = 1)
+SELECT CAST(strftime(months.month, '%Y%m%d') AS INTEGER) AS snapshot_date_key, p.product_id AS product_key,
+       p.store_id AS store_key, l.stock_on_hand, l.stock_received
+FROM pairs p CROSS JOIN months
+LEFT JOIN latest l ON l.snapshot_date = months.month AND l.product_id = p.product_id AND l.store_id = p.store_id
+"""
+
+STAR_JOIN_SQL = _with("""
+SELECT f.line_id, f.d AS calendar_date, year(f.d) AS year, month(f.d) AS month, p.product_name, p.category,
+       p.brand, c.customer_name, c.segment, s.store_name, s.channel, f.quantity, f.revenue
+FROM fact_sales f LEFT JOIN dim_product p ON f.product_key = p.product_key
+LEFT JOIN dim_customer c ON f.customer_key = c.customer_key LEFT JOIN dim_store s ON f.store_key = s.store_key
+""")
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = _with("""
+SELECT CAST(date_trunc('month', f.d) AS DATE) AS month, p.category, CAST(SUM(f.revenue) AS DECIMAL(22,2)) AS revenue,
+       SUM(f.quantity) AS units, count(*) AS lines
+FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1, 2
+""")
+
+RETURN_RATE_BY_CATEGORY_SQL = _with("""
+, sold AS (SELECT p.category, SUM(f.quantity) AS sold_units FROM fact_sales f
+           JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1),
+returned AS (SELECT p.category, SUM(r.quantity) AS returned_units FROM fact_returns r
+             JOIN dim_product p ON r.product_key = p.product_key GROUP BY 1)
+SELECT s.category, CAST(s.sold_units AS BIGINT) AS sold_units,
+       CAST(coalesce(r.returned_units, 0) AS BIGINT) AS returned_units,
+       CAST(coalesce(r.returned_units, 0) AS DOUBLE) / s.sold_units AS return_rate
+FROM sold s LEFT JOIN returned r ON s.category IS NOT DISTINCT FROM r.category
+""").replace("\n\n, sold AS", ",\nsold AS")
+
+STORE_CHANNEL_SALES_SQL = _with("""
+SELECT s.channel, s.region, year(f.d) AS year, quarter(f.d) AS quarter,
+       CAST(SUM(f.revenue) AS DECIMAL(22,2)) AS revenue, count(DISTINCT f.order_id) AS orders, count(*) AS lines
+FROM fact_sales f JOIN dim_store s ON f.store_key = s.store_key GROUP BY 1, 2, 3, 4
+""")
+
+CUSTOMER_SEGMENT_SALES_SQL = _with("""
+, per AS (SELECT customer_key, SUM(revenue) AS rev FROM fact_sales GROUP BY 1)
+SELECT c.segment, count(*) AS customers, CAST(SUM(per.rev) AS DECIMAL(22,2)) AS revenue,
+       CAST(SUM(per.rev) AS DOUBLE) / count(*) AS revenue_per_customer
+FROM per JOIN dim_customer c ON per.customer_key = c.customer_key GROUP BY 1
+""").replace("\n\n, per AS", ",\nper AS")
