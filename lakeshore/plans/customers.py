@@ -40,7 +40,7 @@ def customers_current_from_history(spark: SparkSession, folder: str) -> DataFram
 
 def customer_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current customers per country, ignoring case and surrounding spaces."""
-    current = current_customers(_customer_feed(spark, folder))
+    current = current_customers(_customer_feed(spark, folder), ["country"])
     return (current.groupBy(F.upper(F.trim(F.col("country"))).alias("country_key"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("customers")))
 

@@ -13,9 +13,14 @@ def feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def current_customers(customer_feed: DataFrame) -> DataFrame:
-    """Each customer's latest event unless it is a delete (type 1)."""
-    return apply_scd1(customer_feed, "customer_id", "sequenceNum", CUSTOMER_ATTRIBUTES)
+def current_customers(customer_feed: DataFrame,
+                      attributes: list[str] | None = None) -> DataFrame:
+    """Each customer's latest event unless it is a delete (type 1).
+
+    ``attributes`` limits the carried columns (default: all twelve), so a
+    consumer that needs a few columns shuffles only those.
+    """
+    return apply_scd1(customer_feed, "customer_id", "sequenceNum", attributes or CUSTOMER_ATTRIBUTES)
 
 
 def customer_history(customer_feed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.dates import date_from_key
+from lakeshore.functions.dates import parse_iso_date
 from lakeshore.lake import Lake
 from lakeshore.operators import dimensional as dim
 from lakeshore.operators.quality import (QualityError, foreign_key_violations,
@@ -42,16 +42,19 @@ def dim_product_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customer_of(spark: SparkSession, folder: str) -> DataFrame:
     changes = feed(spark, folder, "customer_feed")
-    return dim.customer_dimension(current_customers(changes), changes)
+    current = current_customers(changes, ["first_name", "last_name", "segment", "continent"])
+    return dim.customer_dimension(current, changes)
 
 
 def dim_store_of(spark: SparkSession, folder: str) -> DataFrame:
     return dim.store_dimension(feed(spark, folder, "stores"))
 
 
-def dim_date_of(fact: DataFrame) -> DataFrame:
-    """Calendar covering every order date of the facts."""
-    return dim.date_dimension_covering(fact.select(date_from_key("date_key").alias("d")), "d")
+def dim_date_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar covering every valid order date of the sales feed (a
+    one-column scan and a partial aggregate; it spans every fact date)."""
+    dates = feed(spark, folder, "sales_feed").select(parse_iso_date("order_date").alias("d"))
+    return dim.date_dimension_covering(dates, "d")
 
 
 def fact_returns_of(spark: SparkSession, folder: str, fact: DataFrame | None = None) -> DataFrame:
@@ -118,7 +121,7 @@ def inventory_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     fact = fact_sales_of(spark, folder)
-    return dim.star_join(fact, dim_date_of(fact), dim_product_of(spark, folder),
+    return dim.star_join(fact, dim_date_of(spark, folder), dim_product_of(spark, folder),
                          dim_customer_of(spark, folder), dim_store_of(spark, folder))
 
 
@@ -155,7 +158,7 @@ def build_star_schema(lake: Lake, folder: str) -> DataFrame:
     """Declare and load the seven tables, then report their key checks."""
     spark = lake.spark
     fact = fact_sales_of(spark, folder)
-    load(lake, "dim_date", dim_date_of(fact))
+    load(lake, "dim_date", dim_date_of(spark, folder))
     load(lake, "dim_product", dim_product_of(spark, folder))
     load(lake, "dim_customer", dim_customer_of(spark, folder))
     load(lake, "dim_store", dim_store_of(spark, folder), check_primary_key=True)
@@ -210,7 +213,7 @@ def return_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def store_channel_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, distinct orders and lines per channel, region, year, quarter."""
     fact = fact_sales_of(spark, folder)
-    dates = dim_date_of(fact).select("date_key", "year", "quarter")
+    dates = dim_date_of(spark, folder).select("date_key", "year", "quarter")
     stores = dim_store_of(spark, folder).select("store_key", "channel", "region")
     lines = fact.join(stores, "store_key", "inner").join(dates, "date_key", "inner")
     return lines.groupBy("channel", "region", "year", "quarter").agg(
