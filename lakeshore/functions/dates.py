@@ -19,9 +19,13 @@ def is_iso_date_text(c: Column | str) -> Column:
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """The date written exactly as ``yyyy-MM-dd`` and valid, else NULL."""
+    """The date written exactly as ``yyyy-MM-dd`` and valid, else NULL.
+
+    The pattern guard fixes the form; the built-in cast (much cheaper than a
+    formatter) then rejects impossible days such as 2025-02-30.
+    """
     v = _col(c)
-    return F.when(is_iso_date_text(v), F.try_to_date(v, "yyyy-MM-dd"))
+    return F.when(is_iso_date_text(v), v.try_cast("date"))
 
 
 def date_key(d: Column | str) -> Column:

@@ -66,13 +66,22 @@ def store_dimension(stores: DataFrame) -> DataFrame:
 
 def sales_lines(sales_feed: DataFrame) -> DataFrame:
     """Usable order lines: keys and amount present, quantity above zero,
-    order_date exactly ``yyyy-MM-dd`` and valid; one row per transaction."""
+    order_date exactly ``yyyy-MM-dd`` and valid; one row per transaction.
+
+    The date is carried as its ``yyyymmdd`` key: for valid text the two are
+    one-to-one, so uniqueness of the nine data columns is unchanged, and
+    every column is then fixed-width, which lets the per-transaction check
+    run as a hash aggregate.
+    """
+    parsed = parse_iso_date("order_date")
     lines = sales_feed.select(*SALES_COLUMNS).filter(
         F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
         & F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
         & F.col("total_amount").isNotNull() & (F.col("quantity") > 0)
-        & parse_iso_date("order_date").isNotNull())
-    return unique_by_key(lines, ["transaction_id"], what="sales lines")
+        & parsed.isNotNull())
+    keyed = lines.select(*[c for c in SALES_COLUMNS if c != "order_date"],
+                         date_key(parsed).alias("date_key"))
+    return unique_by_key(keyed, ["transaction_id"], what="sales lines")
 
 
 def sales_fact(sales_feed: DataFrame) -> DataFrame:
@@ -80,8 +89,7 @@ def sales_fact(sales_feed: DataFrame) -> DataFrame:
     lines = sales_lines(sales_feed)
     revenue = F.round(F.col("total_amount"), 2).cast("decimal(12,2)")
     return lines.select(
-        F.col("transaction_id").alias("line_id"), "order_id",
-        date_key(parse_iso_date("order_date")).alias("date_key"),
+        F.col("transaction_id").alias("line_id"), "order_id", "date_key",
         F.col("product_id").alias("product_key"), F.col("customer_id").alias("customer_key"),
         F.col("store_id").alias("store_key"), "quantity",
         F.round(revenue / F.col("quantity"), 2).cast("decimal(10,2)").alias("unit_price"),

@@ -93,22 +93,50 @@ class ForeignKey:
     parent_column: str
 
 
+_FIXED_WIDTH = ("BooleanType", "ByteType", "ShortType", "IntegerType", "LongType", "FloatType",
+                "DoubleType", "DateType", "TimestampType", "TimestampNTZType")
+
+
+def _fixed_width(dtype) -> bool:
+    return type(dtype).__name__ in _FIXED_WIDTH or (
+        type(dtype).__name__ == "DecimalType" and dtype.precision <= 18)
+
+
 def unique_by_key(df: DataFrame, keys: list[str], what: str = "rows") -> DataFrame:
     """One row per key: identical rows collapse, different rows raise.
 
-    A single aggregate keyed on ``keys`` carries the row's minimum and
-    maximum; they differ only when the key holds two different rows, which
-    raises when the data runs. Copies collapse in the map tasks.
+    The check rides along in a single aggregate keyed on ``keys``, so it
+    costs no extra pass and fires when the data runs; copies collapse in the
+    map tasks. When every other column is fixed-width, each column keeps its
+    min, max and non-NULL count (plain hash aggregation): the rows of a key
+    agree exactly when, for every column, min equals max and the non-NULL
+    count is 0 or all rows. Otherwise the whole row's min and max are
+    compared (a sort-based aggregate, since Spark cannot hash-aggregate
+    strings).
     """
     others = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(quote_name(c)) for c in others])
-    agg = df.groupBy(*[F.col(quote_name(k)) for k in keys]).agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    key_cols = [F.col(quote_name(k)) for k in keys]
     label = F.concat_ws(", ", *[F.coalesce(F.col(quote_name(k)).cast("string"), F.lit("NULL"))
                                for k in keys])
-    checked = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).otherwise(
-        F.raise_error(F.concat(F.lit(f"two different {what} for key ({', '.join(keys)}) = ("),
-                               label, F.lit(")"))))
-    out = agg.select(*[F.col(quote_name(k)) for k in keys], checked.alias("_row"))
-    return out.select(*[F.col(quote_name(k)) for k in keys],
-                      *[F.col(f"_row.{quote_name(c)}").alias(c) for c in others])
+    error = F.raise_error(F.concat(F.lit(f"two different {what} for key ({', '.join(keys)}) = ("),
+                                   label, F.lit(")")))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(_fixed_width(types[c]) for c in others):
+        aggs = [F.count(F.lit(1)).alias("_n")]
+        for i, c in enumerate(others):
+            col = F.col(quote_name(c))
+            aggs += [F.min(col).alias(f"_lo{i}"), F.max(col).alias(f"_hi{i}"),
+                     F.count(col).alias(f"_c{i}")]
+        agg = df.groupBy(*key_cols).agg(*aggs)
+        agree = F.lit(True)
+        for i in range(len(others)):
+            agree = agree & F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}")) & (
+                (F.col(f"_c{i}") == 0) | (F.col(f"_c{i}") == F.col("_n")))
+        return agg.select(*key_cols, *[
+            F.when(agree, F.col(f"_hi{i}")).otherwise(error.cast(types[c])).alias(c)
+            for i, c in enumerate(others)])
+    row = F.struct(*[F.col(quote_name(c)) for c in others])
+    agg = df.groupBy(*key_cols).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    checked = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).otherwise(error)
+    out = agg.select(*key_cols, checked.alias("_row"))
+    return out.select(*key_cols, *[F.col(f"_row.{quote_name(c)}").alias(c) for c in others])
