@@ -116,3 +116,23 @@ def register_mask_functions(spark, temporary: bool = True) -> list[str]:
     for name, (params, returns, body) in MASK_FUNCTIONS_SQL.items():
         spark.sql(f"CREATE OR REPLACE {kind} {name}({params}) RETURNS {returns} RETURN {body}")
     return list(MASK_FUNCTIONS_SQL)
+
+
+def format_label(prefix: str, number: Column | str, width: int) -> Column:
+    """``prefix`` followed by ``number`` zero-padded to ``width`` digits
+    (for example SKU-0042)."""
+    return F.format_string(f"{prefix.replace('%', '%%')}%0{int(width)}d", _col(number))
+
+
+def display_name(first: Column | str, last: Column | str) -> Column:
+    """``first last``; NULL when either part is NULL."""
+    return F.concat(_col(first), F.lit(" "), _col(last))
+
+
+def define_sql_function(spark, name: str, params: str, returns: str, body: str,
+                        temporary: bool = True) -> str:
+    """A named SQL scalar function (``CREATE FUNCTION ... RETURN body``);
+    Catalyst inlines it, so no Python runs per row."""
+    kind = "TEMPORARY FUNCTION" if temporary else "FUNCTION"
+    spark.sql(f"CREATE OR REPLACE {kind} {name}({params}) RETURNS {returns} RETURN {body}")
+    return name

@@ -140,3 +140,13 @@ def unique_by_key(df: DataFrame, keys: list[str], what: str = "rows") -> DataFra
     checked = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).otherwise(error)
     out = agg.select(*key_cols, checked.alias("_row"))
     return out.select(*key_cols, *[F.col(f"_row.{quote_name(c)}").alias(c) for c in others])
+
+
+def record_expectation(spark, table: str, dataset: str, name: str, dropped: int) -> None:
+    """Append one row (checked_at, dataset, expectation, dropped_rows) to an
+    expectation log table."""
+    from datetime import datetime, timezone
+    row = [(datetime.now(timezone.utc).replace(tzinfo=None), dataset, name, int(dropped))]
+    (spark.createDataFrame(row, "checked_at timestamp_ntz, dataset string, expectation string, "
+                                "dropped_rows bigint")
+     .write.mode("append").format("parquet").saveAsTable(table))

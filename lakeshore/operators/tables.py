@@ -256,3 +256,30 @@ def publish_checked(df: DataFrame, name: str, not_null: list[str] | None = None)
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(fresh)}")
     spark.sql(f"REFRESH TABLE {name}")
     return int(metrics["_rows"])
+
+
+def create_view(spark: SparkSession, name: str, query: DataFrame | str,
+                temporary: bool = False, comment: str | None = None) -> str:
+    """Name a query: SQL text makes a permanent (or temporary) view; a
+    DataFrame makes a session view."""
+    if isinstance(query, DataFrame):
+        query.createOrReplaceTempView(name)
+        return name
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    note = f" COMMENT {sql_string(comment)}" if comment and not temporary else ""
+    spark.sql(f"CREATE OR REPLACE {kind} {name}{note} AS {query}")
+    return name
+
+
+def refresh_materialized_view(df: DataFrame, name: str, comment: str | None = None,
+                              cluster_by: str | None = None, files: int = 8) -> str:
+    """Store a query's result as a table, recomputed in full on each refresh;
+    optionally clustered by one column (range-partitioned, sorted files)."""
+    spark = df.sparkSession
+    if cluster_by:
+        key = F.col(quote_name(cluster_by))
+        df = df.repartitionByRange(int(files), key).sortWithinPartitions(key)
+    save_table(df, name, "overwrite")
+    if comment:
+        spark.sql(f"COMMENT ON TABLE {name} IS {sql_string(comment)}")
+    return name

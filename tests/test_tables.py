@@ -106,3 +106,26 @@ def test_external_table_survives_drop(spark, lake):
     spark.sql(f"DROP TABLE {managed}")
     import os
     assert not os.path.exists(location.replace("file:", ""))
+
+
+def test_views_and_materialized_views(spark, lake):
+    from lakeshore.operators.tables import create_view, refresh_materialized_view
+    base = lake.table("silver", "base")
+    save_table(spark.createDataFrame([(3, "c"), (1, "a"), (2, None)], "k int, v string"), base, "overwrite")
+    view = lake.table("gold", "upper_v")
+    create_view(spark, view, f"SELECT k, upper(v) AS v FROM {base}", comment="upper-cased")
+    assert sorted((tuple(r) for r in spark.table(view).collect()), key=repr) == sorted(
+        [(1, "A"), (2, None), (3, "C")], key=repr)
+    mv = lake.table("gold", "mv")
+    refresh_materialized_view(spark.table(base), mv, comment="copy", cluster_by="k", files=2)
+    assert spark.table(mv).count() == 3
+    assert spark.catalog.getTable(mv.replace("`", "")).description == "copy"
+
+
+def test_labels_and_sql_functions(spark):
+    from lakeshore.functions.text import define_sql_function, display_name, format_label
+    df = spark.createDataFrame([(42, "Ann", "Lee"), (7, None, "X")], "i int, a string, b string")
+    got = df.select(format_label("SKU-", "i", 4), display_name("a", "b")).collect()
+    assert [tuple(r) for r in got] == [("SKU-0042", "Ann Lee"), ("SKU-0007", None)]
+    define_sql_function(spark, "twice", "x INT", "INT", "x * 2")
+    assert spark.sql("SELECT twice(21)").collect()[0][0] == 42
