@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.quality import guard
 from lakeshore.operators.sequence import DEFAULT_ROWS_PER_TASK, with_next_in_key
 
 
@@ -36,18 +37,19 @@ def collapse_events(df: DataFrame, key: str, seq: str, columns: list[str]) -> Da
     """One row per ``(key, seq)``: replays collapse, conflicts raise.
 
     The check rides along in the aggregate (min and max of the row must be
-    equal), so it costs no extra pass; the error fires when the data runs.
+    equal), so it costs no extra pass; the error fires when the data runs,
+    even if only rows are counted.
     """
     row = F.struct(*[F.col(c) for c in columns])
     agg = df.groupBy(key, seq).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    checked = (F.when(F.col(key).isNull() | F.col(seq).isNull(),
-                      F.raise_error(F.concat(F.lit(f"NULL {key} or {seq} in change feed; {key}="),
-                                             F.coalesce(F.col(key).cast("string"), F.lit("NULL")))))
-               .when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo"))
-               .otherwise(F.raise_error(F.concat(
-                   F.lit(f"conflicting change events at ({key}, {seq}) = ("),
-                   F.col(key).cast("string"), F.lit(", "), F.col(seq).cast("string"), F.lit(")")))))
-    return agg.select(key, seq, checked.alias("_row")).select(key, seq, "_row.*")
+    null_key = F.raise_error(F.concat(F.lit(f"NULL {key} or {seq} in change feed; {key}="),
+                                      F.coalesce(F.col(key).cast("string"), F.lit("NULL"))))
+    conflict = F.raise_error(F.concat(
+        F.lit(f"conflicting change events at ({key}, {seq}) = ("),
+        F.col(key).cast("string"), F.lit(", "), F.col(seq).cast("string"), F.lit(")")))
+    checked = (agg.filter(guard(F.col(key).isNotNull() & F.col(seq).isNotNull(), null_key))
+               .filter(guard(F.col("_lo").eqNullSafe(F.col("_hi")), conflict)))
+    return checked.select(key, seq, "_lo.*")
 
 
 def latest_by_key(df: DataFrame, key: str, seq: str, columns: list[str]) -> DataFrame:

@@ -132,14 +132,19 @@ def unique_by_key(df: DataFrame, keys: list[str], what: str = "rows") -> DataFra
         for i in range(len(others)):
             agree = agree & F.col(f"_lo{i}").eqNullSafe(F.col(f"_hi{i}")) & (
                 (F.col(f"_c{i}") == 0) | (F.col(f"_c{i}") == F.col("_n")))
-        return agg.select(*key_cols, *[
-            F.when(agree, F.col(f"_hi{i}")).otherwise(error.cast(types[c])).alias(c)
-            for i, c in enumerate(others)])
+        return agg.filter(guard(agree, error)).select(
+            *key_cols, *[F.col(f"_hi{i}").alias(c) for i, c in enumerate(others)])
     row = F.struct(*[F.col(quote_name(c)) for c in others])
     agg = df.groupBy(*key_cols).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-    checked = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).otherwise(error)
-    out = agg.select(*key_cols, checked.alias("_row"))
-    return out.select(*key_cols, *[F.col(f"_row.{quote_name(c)}").alias(c) for c in others])
+    checked = agg.filter(guard(F.col("_lo").eqNullSafe(F.col("_hi")), error))
+    return checked.select(*key_cols, *[F.col(f"_lo.{quote_name(c)}").alias(c) for c in others])
+
+
+def guard(ok, error):
+    """A filter condition that keeps every row and raises ``error`` on a row
+    where ``ok`` is not true. Living in a filter, the check runs even when a
+    consumer needs no columns (a count), which a projection would not."""
+    return F.when(ok, F.lit(True)).otherwise(error.cast("boolean"))
 
 
 def record_expectation(spark, table: str, dataset: str, name: str, dropped: int) -> None:

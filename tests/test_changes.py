@@ -69,3 +69,13 @@ def test_conflicts_and_null_keys_raise(spark):
         _scd2(spark, [(None, 1, "a", "INSERT")])
     with pytest.raises(Exception, match="NULL"):
         _scd1(spark, [(1, None, "a", "INSERT")])
+
+
+def test_conflicts_raise_even_when_only_counting(spark):
+    from lakeshore.operators.quality import unique_by_key
+    df = spark.createDataFrame([(1, 1, "a", "I"), (1, 1, "b", "I")], SCHEMA)
+    with pytest.raises(Exception, match="conflicting change events"):
+        apply_scd1(df, "k", "s", ["v"]).count()
+    lines = spark.createDataFrame([(1, None, 2.0), (1, 0.0, 2.0)], "k long, d double, t double")
+    with pytest.raises(Exception, match="two different"):
+        unique_by_key(lines, ["k"]).count()
