@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeshore.plans import customers, history, products, sales, star
+from lakeshore.plans import customers, history, products, retail_reports, sales, star
 from tests.conftest import compare_with_sql
 
 SALES_CASES = [
@@ -29,6 +29,8 @@ SALES_CASES = [
     (products.product_master_merge, products.PRODUCT_MASTER_MERGE_SQL),
     (star.inventory_fact, star.INVENTORY_FACT_SQL),
     (star.store_dimension, star.STORE_DIMENSION_SQL),
+    (retail_reports.stock_outs_by_store, retail_reports.STOCK_OUTS_BY_STORE_SQL),
+    (retail_reports.return_reason_summary, retail_reports.RETURN_REASON_SUMMARY_SQL),
 ]
 
 CUSTOMER_CASES = [
@@ -54,6 +56,8 @@ CUSTOMER_CASES = [
     (star.return_rate_by_category, star.RETURN_RATE_BY_CATEGORY_SQL),
     (star.store_channel_sales, star.STORE_CHANNEL_SALES_SQL),
     (star.customer_segment_sales, star.CUSTOMER_SEGMENT_SALES_SQL),
+    (retail_reports.brand_monthly_sales, retail_reports.BRAND_MONTHLY_SALES_SQL),
+    (retail_reports.customer_cohort_revenue, retail_reports.CUSTOMER_COHORT_REVENUE_SQL),
 ]
 
 
@@ -76,3 +80,9 @@ def test_odd_rows_match_reference_sql(spark, odd, case):
 def test_odd_customer_feed_conflict_is_reported(spark, odd):
     with pytest.raises(Exception, match="conflicting change events"):
         customers.customers_scd2(spark, odd).collect()
+
+
+def test_odd_sales_line_conflict_is_reported(spark, odd):
+    # The odd tables repeat one transaction with a NULL and a zero discount.
+    with pytest.raises(Exception, match="two different sales lines"):
+        star.fact_sales_of(spark, odd).count()
