@@ -43,6 +43,22 @@ class SnapshotError(ValueError):
     pass
 
 
+def insert_overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``df`` (dynamic overwrite).
+
+    ``insertInto`` takes the overwrite mode from the session, not from
+    writer options, so the setting is switched for this write only.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+
+
 class SnapshotTable:
     """A table with numbered snapshots in ``layer`` of ``lake``."""
 
@@ -101,7 +117,13 @@ class SnapshotTable:
         data = df.withColumn("snapshot_id", mapping[F.col(load_col)].cast("bigint")).drop(load_col)
         if loaded_at_col:
             data = data.drop(loaded_at_col)
-        data.write.mode("append").format("parquet").partitionBy("snapshot_id").saveAsTable(self.data)
+        if table_exists(self.spark, self.data):
+            # Partitions of unaudited snapshot ids are leftovers of a load that
+            # died before its audit row; overwriting just those partitions
+            # makes a rerun idempotent.
+            insert_overwrite_partitions(data.select(*self.spark.table(self.data).columns), self.data)
+        else:
+            data.write.format("parquet").partitionBy("snapshot_id").saveAsTable(self.data)
         audit = []
         for r in loads:
             sid = ids[r[load_col]]

@@ -41,7 +41,7 @@ def bronze_load(lake: Lake, landing_dir: str, table: str = BRONZE_SALES,
                 schema: str = SALES_SCHEMA) -> str:
     """Load every landing file into the bronze table (overwrite)."""
     name = lake.table("bronze", table)
-    save_table(with_ingestion_metadata(read_sales_landing(lake, landing_dir, schema)),
+    save_table(with_ingestion_metadata(read_sales_landing(lake, landing_dir, schema), lake.now()),
                name, "overwrite")
     return name
 

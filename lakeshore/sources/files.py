@@ -112,19 +112,22 @@ def scan_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFr
     return spark.sql(text, args=args or None)
 
 
-def ingestion_columns() -> dict[str, Column]:
-    """Batch lineage: load time and the source file's name, time and path."""
+def ingestion_columns(load_time: Column | None = None) -> dict[str, Column]:
+    """Batch lineage: load time and the source file's name, time and path.
+
+    ``load_time`` defaults to the query's timestamp (one value per load).
+    """
     return {
-        "ingestion_date": F.current_timestamp(),
+        "ingestion_date": load_time if load_time is not None else F.current_timestamp(),
         "file_name": F.col("_metadata.file_name"),
         "last_modified_ts": F.col("_metadata.file_modification_time"),
         "file_path": F.col("_metadata.file_path"),
     }
 
 
-def with_ingestion_metadata(df: DataFrame) -> DataFrame:
+def with_ingestion_metadata(df: DataFrame, load_time: Column | None = None) -> DataFrame:
     """Stamp each scanned row with ``ingestion_columns()``."""
-    return df.withColumns(ingestion_columns())
+    return df.withColumns(ingestion_columns(load_time))
 
 
 def with_file_name(df: DataFrame, name: str = "file_name") -> DataFrame:

@@ -87,3 +87,35 @@ def test_zorder_files_hold_disjoint_ranges(spark, lake):
         assert hi1 < lo2
     stat = layout.table_file_stats(spark, name).collect()[0]
     assert stat.num_files == len(ranges) and stat.size_in_bytes > 0
+
+
+def test_rerun_after_unaudited_load_is_idempotent(spark, lake):
+    t = SnapshotTable(lake, "h3")
+    t.append(spark.createDataFrame([(1,), (2,)], "v int"), datetime(2026, 1, 1))
+    # A load that wrote snapshot 2's data but died before its audit row.
+    from lakeshore.operators.history import insert_overwrite_partitions
+    insert_overwrite_partitions(spark.createDataFrame([(9, 2)], "v int, snapshot_id bigint"), t.data)
+    assert t.read_current().count() == 2
+    assert t.append(spark.createDataFrame([(3,)], "v int"), datetime(2026, 2, 1)) == 2
+    assert sorted(r.v for r in t.read_current().collect()) == [1, 2, 3]
+
+
+def test_medallion_uses_the_lake_clock(spark):
+    import os
+    from lakeshore.lake import Lake
+    from lakeshore.plans import medallion
+    lake = Lake.open(spark, "dev", isolated=True, clock=datetime(2026, 3, 4, 5, 6, 7))
+    folder = lake.path("landing", "sales")
+    os.makedirs(folder.replace("file:", ""), exist_ok=True)
+    # Made-up sales lines: a repeat, a NULL cell and a padded date.
+    with open(os.path.join(folder.replace("file:", ""), "sales_2026-01_0000.csv"), "w") as fh:
+        fh.write("order_id,customer_id,transaction_id,product_id,store_id,quantity,discount_amount,"
+                 "total_amount,order_date\n"
+                 "1,10,100,7,101,2,0.0,5.5,2026-01-02\n1,10,100,7,101,2,0.0,5.5,2026-01-02\n"
+                 "2,11,101,8,,1,0.0,3.0, 2026-01-03 \n3,12,102,7,102,1,,9.0,2026-01-04\n")
+    gold = {(r.view, r.id): r.total_sales for r in medallion.run_medallion_batch(lake, folder).collect()}
+    assert gold == {("top_5_customers", 10): 5.5, ("top_5_products", 7): 6.0}
+    bronze = lake.read("bronze", "sales")
+    assert bronze.count() == 4
+    assert {r.ingestion_date for r in bronze.select("ingestion_date").collect()} == {datetime(2026, 3, 4, 5, 6, 7)}
+    assert {r.order_date for r in bronze.collect()} == {"2026-01-02", " 2026-01-03 ", "2026-01-04"}
