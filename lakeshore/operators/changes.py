@@ -79,7 +79,8 @@ def apply_scd2(changes: DataFrame, key: str, seq: str, columns: list[str],
     """Version history: one row per non-delete event with its validity."""
     carried = list(dict.fromkeys([*columns, operation]))
     events = collapse_events(changes.select(key, seq, *carried), key, seq, carried)
-    versions = with_next_in_key(events, key, seq, valid_to, rows_per_task=rows_per_task)
+    versions = with_next_in_key(events, key, seq, valid_to, rows_per_task=rows_per_task,
+                                measure_on=changes)
     return (versions.filter(~is_delete(operation, delete_value))
             .select(key, *columns, F.col(seq).alias(valid_from), F.col(valid_to)))
 
