@@ -119,3 +119,15 @@ def test_medallion_uses_the_lake_clock(spark):
     assert bronze.count() == 4
     assert {r.ingestion_date for r in bronze.select("ingestion_date").collect()} == {datetime(2026, 3, 4, 5, 6, 7)}
     assert {r.order_date for r in bronze.collect()} == {"2026-01-02", " 2026-01-03 ", "2026-01-04"}
+
+
+def test_zorder_lets_filters_skip_files(spark, lake):
+    name, df = _table(spark, lake, n=20_000, files=16)
+
+    def files_for(predicate):
+        return spark.table(name).filter(predicate).select("_metadata.file_path").distinct().count()
+
+    before = files_for("a = 5"), files_for("b = 77")
+    layout.zorder_layout(spark, name, ["a", "b"], files=16)
+    after = files_for("a = 5"), files_for("b = 77")
+    assert after[0] < before[0] and after[1] < before[1]
