@@ -18,11 +18,33 @@ from lakeshore.operators.tables import rewrite_table, save_table
 # Z-order: each column is cut into 2^ZORDER_BITS equal-rank buckets.
 ZORDER_BITS = 8
 QUANTILE_ACCURACY = 10_000
+# Size of one output file when a job is not given a file count.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
-def compact_files(spark: SparkSession, table: str, target_files: int) -> str:
-    """Rewrite as at most ``target_files`` files (same rows and types)."""
-    return rewrite_table(spark.table(table).repartition(int(target_files)), table)
+def table_bytes(spark: SparkSession, table: str) -> int:
+    """Bytes stored under the table's location (file-system metadata only)."""
+    from lakeshore.operators.tables import table_location
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_location(spark, table))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def file_count(spark: SparkSession, table: str, files: int | None,
+               target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """``files`` when given, else the table's size over the target size."""
+    if files:
+        return int(files)
+    return max(1, -(-table_bytes(spark, table) // int(target_file_bytes)))
+
+
+def compact_files(spark: SparkSession, table: str, target_files: int | None = None,
+                  target_file_bytes: int = TARGET_FILE_BYTES) -> str:
+    """Rewrite as at most ``target_files`` files (default: one per
+    ``target_file_bytes`` of data), same rows and types."""
+    n = file_count(spark, table, target_files, target_file_bytes)
+    return rewrite_table(spark.table(table).repartition(n), table)
 
 
 def _range_writer(key: Column, files: int):
@@ -32,13 +54,15 @@ def _range_writer(key: Column, files: int):
     return write
 
 
-def cluster_layout(spark: SparkSession, table: str, column: str, files: int = 8) -> str:
+def cluster_layout(spark: SparkSession, table: str, column: str, files: int | None = None,
+                   target_file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Range-partition by ``column`` and sort inside each file.
 
     Equal values never straddle two files and NULLs (sorted first) sit
     together, so file [min, max] ranges overlap in at most a shared bound.
     """
-    return rewrite_table(spark.table(table), table, _range_writer(F.col(quote_name(column)), files))
+    n = file_count(spark, table, files, target_file_bytes)
+    return rewrite_table(spark.table(table), table, _range_writer(F.col(quote_name(column)), n))
 
 
 def rank_buckets(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> dict[str, list]:
@@ -69,8 +93,9 @@ def zorder_value(columns: list[str], bounds: dict[str, list], bits: int = ZORDER
     return reduce(lambda a, b: a.bitwiseOR(b), terms)
 
 
-def zorder_layout(spark: SparkSession, table: str, columns: list[str], files: int = 8,
-                  stats_table: str | None = None) -> str:
+def zorder_layout(spark: SparkSession, table: str, columns: list[str], files: int | None = None,
+                  stats_table: str | None = None,
+                  target_file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Order rows by the Z-value of ``columns`` and cut files along it.
 
     Files hold disjoint Z-value ranges, so a filter on any of the columns
@@ -78,6 +103,7 @@ def zorder_layout(spark: SparkSession, table: str, columns: list[str], files: in
     written to ``stats_table`` when given.
     """
     df = spark.table(table)
+    files = file_count(spark, table, files, target_file_bytes)
     bounds = rank_buckets(df, columns)
     z = zorder_value(columns, bounds)
 

@@ -131,3 +131,14 @@ def test_zorder_lets_filters_skip_files(spark, lake):
     layout.zorder_layout(spark, name, ["a", "b"], files=16)
     after = files_for("a = 5"), files_for("b = 77")
     assert after[0] < before[0] and after[1] < before[1]
+
+
+def test_file_count_follows_table_size(spark, lake):
+    name, df = _table(spark, lake, files=6)
+    size = layout.table_bytes(spark, name)
+    assert size > 0
+    assert layout.file_count(spark, name, None, target_file_bytes=size) == 1
+    assert layout.file_count(spark, name, None, target_file_bytes=max(1, size // 3)) >= 3
+    layout.compact_files(spark, name, target_file_bytes=10 * size)
+    assert layout.table_file_stats(spark, name).collect()[0].num_files == 1
+    assert spark.table(name).exceptAll(df).count() == 0
