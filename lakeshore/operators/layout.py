@@ -76,7 +76,8 @@ def rank_buckets(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) ->
 
 
 def bucket_of(column: str, bounds: list) -> Column:
-    """Number of boundaries at or below the value (0 for NULL)."""
+    """Number of boundaries at or below the value (0 for NULL); a linear
+    scan of the boundaries, fine for a handful of them."""
     if not bounds:
         return F.lit(0)
     arr = F.array(*[F.lit(b) for b in bounds])
@@ -84,12 +85,35 @@ def bucket_of(column: str, bounds: list) -> Column:
     return F.coalesce(F.size(F.filter(arr, lambda b: b <= value)), F.lit(0))
 
 
-def zorder_value(columns: list[str], bounds: dict[str, list], bits: int = ZORDER_BITS) -> Column:
-    """Interleave the bits of the columns' bucket numbers into one long."""
+def with_rank_buckets(df: DataFrame, columns: list[str], bounds: dict[str, list]) -> DataFrame:
+    """Add ``_b<i>`` = bucket number of each column (0 for NULL), found by a
+    binary search over the boundaries in the JVM (Spark ML's Bucketizer)."""
+    from pyspark.ml.feature import Bucketizer
+
+    out = df
+    for i, c in enumerate(columns):
+        cuts = sorted({float(b) for b in bounds[c] if b is not None})
+        name = f"_b{i}"
+        if not cuts:
+            out = out.withColumn(name, F.lit(0).cast("long"))
+            continue
+        splits = [float("-inf"), *cuts, float("inf")]
+        out = out.withColumn(f"_v{i}", F.col(quote_name(c)).cast("double"))
+        out = Bucketizer(splits=splits, inputCol=f"_v{i}", outputCol=name,
+                         handleInvalid="keep").transform(out)
+        # NULL and NaN land in the extra "invalid" bucket; put them first.
+        out = out.withColumn(name, F.when(F.col(f"_v{i}").isNull() | F.isnan(f"_v{i}"), F.lit(0))
+                             .otherwise(F.col(name) + 1).cast("long")).drop(f"_v{i}")
+    return out
+
+
+def zorder_value(columns: list[str], bounds: dict[str, list] | None = None,
+                 bits: int = ZORDER_BITS) -> Column:
+    """Interleave the bits of the bucket numbers ``_b<i>`` into one long."""
     k = len(columns)
-    buckets = [bucket_of(c, bounds[c]).cast("long") for c in columns]
+    buckets = [F.col(f"_b{j}") for j in range(k)]
     terms = [F.shiftleft(F.shiftright(b, i).bitwiseAND(F.lit(1)), i * k + j)
-             for i in range(bits) for j, b in enumerate(buckets)]
+             for i in range(bits + 1) for j, b in enumerate(buckets)]
     return reduce(lambda a, b: a.bitwiseOR(b), terms)
 
 
@@ -105,16 +129,20 @@ def zorder_layout(spark: SparkSession, table: str, columns: list[str], files: in
     df = spark.table(table)
     files = file_count(spark, table, files, target_file_bytes)
     bounds = rank_buckets(df, columns)
-    z = zorder_value(columns, bounds)
+    z = zorder_value(columns)
+    helpers = [f"_b{i}" for i in range(len(columns))]
 
     def write(d: DataFrame, path: str) -> None:
-        (d.withColumn("_z", z).repartitionByRange(int(files), F.col("_z"))
-         .sortWithinPartitions("_z").drop("_z")
+        (with_rank_buckets(d, columns, bounds).withColumn("_z", z)
+         .repartitionByRange(int(files), F.col("_z")).sortWithinPartitions("_z")
+         .drop("_z", *helpers)
          .write.option("maxRecordsPerFile", 0).mode("errorifexists").parquet(path))
 
     written = rewrite_table(df, table, write)
     if stats_table:
-        save_table(file_statistics(spark.read.parquet(written), columns, z), stats_table, "overwrite")
+        stats = file_statistics(with_rank_buckets(spark.read.parquet(written), columns, bounds),
+                                columns, z)
+        save_table(stats, stats_table, "overwrite")
     return written
 
 
