@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import (calendar_columns, date_key, parse_iso_date,
                                        utc_date_from_millis)
+from lakeshore.operators.changes import first_seen
 from lakeshore.operators.quality import unique_by_key
 from lakeshore.sources.schemas import SALES_COLUMNS
 
@@ -50,7 +51,7 @@ def customer_dimension(current_customers: DataFrame, changes: DataFrame,
                        key: str = "customer_id", seq: str = "sequenceNum") -> DataFrame:
     """Display name, segment, region and signup date (the UTC date of the
     customer's first change event)."""
-    first = changes.groupBy(key).agg(F.min(seq).alias("_first"))
+    first = first_seen(changes, key, seq, "_first")
     return current_customers.join(first, key, "left").select(
         F.col(key).alias("customer_key"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
@@ -225,8 +226,3 @@ STAR_SCHEMA = [
         [("snapshot_date_key", "dim_date", "date_key"), ("product_key", "dim_product", "product_key"),
          ("store_key", "dim_store", "store_key")]),
 ]
-
-
-def month_of_key(col: str = "date_key"):
-    return F.make_date((F.col(col) / 10000).cast("int"), ((F.col(col) / 100) % 100).cast("int"), F.lit(1))
-

@@ -75,16 +75,6 @@ def rank_buckets(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) ->
     return {c: list(row[f"_q{i}"] or []) for i, c in enumerate(columns)}
 
 
-def bucket_of(column: str, bounds: list) -> Column:
-    """Number of boundaries at or below the value (0 for NULL); a linear
-    scan of the boundaries, fine for a handful of them."""
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    value = F.col(quote_name(column))
-    return F.coalesce(F.size(F.filter(arr, lambda b: b <= value)), F.lit(0))
-
-
 def with_rank_buckets(df: DataFrame, columns: list[str], bounds: dict[str, list]) -> DataFrame:
     """Add ``_b<i>`` = bucket number of each column (0 for NULL), found by a
     binary search over the boundaries in the JVM (Spark ML's Bucketizer)."""

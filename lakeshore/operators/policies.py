@@ -109,4 +109,3 @@ def customer_views(spark: SparkSession, source: str, columns: list[str],
         "geo": create_policy_view(spark, "customers_geo", source, columns,
                                   row_policy=GEO_ROW_POLICY),
     }
-

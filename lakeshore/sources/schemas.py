@@ -38,9 +38,6 @@ PRODUCT_FEED_SCHEMA = (
     "operation STRING, seqNum BIGINT"
 )
 
-# Landing-file columns of the feed tables (name and modification time).
-FILE_COLUMNS = ["source_file", "file_modified_ts"]
-
 
 def ddl_types(ddl: str) -> dict[str, str]:
     """``"a INT, b STRING"`` -> ``{"a": "INT", "b": "STRING"}``."""
