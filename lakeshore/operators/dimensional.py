@@ -28,6 +28,12 @@ def date_dimension(spark: SparkSession, start: date, end: date) -> DataFrame:
     return days.select(*[c.alias(n) for n, c in calendar_columns(F.col("d")).items()])
 
 
+def date_dimension_ending(spark: SparkSession, end: date, days: int = 730) -> DataFrame:
+    """``days + 1`` calendar rows ending at ``end`` (both ends included)."""
+    from datetime import timedelta
+    return date_dimension(spark, end - timedelta(days=days), end)
+
+
 def date_dimension_covering(df: DataFrame, date_col: str) -> DataFrame:
     """Calendar rows spanning the smallest to the largest date of ``df``.
 
