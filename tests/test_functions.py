@@ -94,7 +94,7 @@ def test_date_dimension(spark):
     from lakeshore.operators.dimensional import date_dimension_covering, date_dimension_ending
     dim = date_dimension_ending(spark, date(2026, 12, 31), 730)
     rows = dim.orderBy("date_key").collect()
-    assert len(rows) == 731 and rows[0].date_key == 20250101 and rows[-1].date_key == 20261231
+    assert len(rows) == 731 and rows[0].date_key == 20241231 and rows[-1].date_key == 20261231
     assert dim.columns == ["date_key", "calendar_date", "year", "quarter", "month", "month_name",
                            "day_of_week", "is_weekend"]
     dates = spark.createDataFrame([(date(2025, 3, 1),), (None,), (date(2025, 2, 27),)], "d date")
