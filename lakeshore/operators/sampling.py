@@ -19,6 +19,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.session import work_root
+
 BUCKET_BITS = 16
 FINISH_ROWS = 200_000
 
@@ -38,6 +40,8 @@ def exact_sample(df: DataFrame, keys: list[str], fraction: float, seed: int = 42
     """The ``floor(n x fraction)`` rows with the smallest (hash, keys)."""
     if not 0 <= fraction <= 1:
         raise ValueError("fraction must be within [0, 1]")
+    if checkpoint:
+        work_root(df.sparkSession)  # the shared checkpoint folder must be known
     base = df.checkpoint(eager=True) if checkpoint else df
     hashed = base.withColumn("_h", hash_column(keys, seed))
     n = base.count()
