@@ -16,14 +16,14 @@ def _condition(cond: Column | str | None) -> Column | None:
     return F.expr(cond) if isinstance(cond, str) else cond
 
 
-def verdict(cond: Column | str | None) -> Column:
+def condition_holds(cond: Column | str | None) -> Column:
     """TRUE only where the condition is true; FALSE for false or NULL."""
     c = _condition(cond)
     return F.lit(True) if c is None else F.coalesce(c, F.lit(False))
 
 
 def filter_split(df: DataFrame, cond: Column | str | None) -> tuple[DataFrame, DataFrame]:
-    """Rows kept by ``cond`` and the rest (false or NULL verdict).
+    """Rows kept by ``cond`` and the rest (condition false or NULL).
 
     The kept side is a plain ``filter(cond)`` so Catalyst pushes it into the
     scan; wrapping it in ``coalesce`` would block that. An empty condition
@@ -37,7 +37,7 @@ def filter_split(df: DataFrame, cond: Column | str | None) -> tuple[DataFrame, D
 
 def flag_split(df: DataFrame, cond: Column | str | None, name: str = "kept") -> DataFrame:
     """Every row once, with a boolean column saying which side it goes to."""
-    return df.withColumn(name, verdict(cond))
+    return df.withColumn(name, condition_holds(cond))
 
 
 def drop_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
