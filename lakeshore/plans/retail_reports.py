@@ -7,7 +7,9 @@
 * stock_outs_by_store: per store and month start, stocked pairs, counted
   pairs, stock-outs (stock on hand at or below zero) and missing counts;
 * return_reason_summary: return requests per normalised reason, with the
-  units asked for and how many requests name an existing sales line.
+  units asked for and how many requests name an existing sales line;
+* stock_coverage_report: days of stock on hand per store and product at the
+  latest month start, against average daily units sold before it.
 
 Facts are reduced to one row per dimension key (and month) before any join,
 so skewed keys cost one row per task in the shuffles.
@@ -15,11 +17,15 @@ so skewed keys cost one row per task in the shuffles.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.operators import dimensional as dim
 from lakeshore.plans.feeds import feed
-from lakeshore.plans.star import dim_product_of, fact_inventory_of, fact_sales_of
+from lakeshore.plans.star import (INVENTORY_MONTHS, dim_product_of, fact_inventory_of,
+                                  fact_sales_of)
 
 
 def _month_of_ym(ym: str) -> F.Column:
@@ -85,6 +91,38 @@ def return_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count("_sold").cast("bigint").alias("matched_requests"))
 
 
+COVER_DAYS = 90
+
+
+def stock_coverage_report(spark: SparkSession, folder: str, window_days: int = COVER_DAYS) -> DataFrame:
+    """Days of cover per (store, product) at the latest month start.
+
+    Stock on hand comes from the inventory fact at the latest snapshot;
+    average daily units are the units sold in the ``window_days`` days
+    before that date over ``window_days``; days_of_cover = stock / daily
+    units (NULL without sales or without a count). The snapshot date is one
+    scalar, so the sales window is a plain filter, and sales are reduced to
+    one row per (store, product) before the join.
+    """
+    stock = feed(spark, folder, "stock_counts")
+    last = dim.latest_snapshot_month(stock)
+    last_key = last.year * 10000 + last.month * 100 + last.day
+    snap = (dim.inventory_fact(stock, dim.month_starts(last, INVENTORY_MONTHS))
+            .filter(F.col("snapshot_date_key") == last_key)
+            .select("store_key", "product_key", F.lit(last).alias("snapshot_date"), "stock_on_hand"))
+    first_key = int((last - timedelta(days=window_days)).strftime("%Y%m%d"))
+    sold = (fact_sales_of(spark, folder)
+            .filter((F.col("date_key") >= first_key) & (F.col("date_key") < last_key))
+            .groupBy("store_key", "product_key").agg(F.sum("quantity").alias("_units")))
+    joined = snap.join(sold, ["store_key", "product_key"], "left")
+    daily = (F.coalesce(F.col("_units"), F.lit(0)) / F.lit(window_days)).cast("double")
+    return joined.select(
+        "store_key", "product_key", "snapshot_date", "stock_on_hand",
+        F.coalesce(F.col("_units"), F.lit(0)).cast("bigint").alias("units_sold"),
+        daily.alias("avg_daily_units"),
+        F.when(daily > 0, F.col("stock_on_hand") / daily).cast("double").alias("days_of_cover"))
+
+
 # -- reference SQL (DuckDB, tables as views under their names) -------------
 
 def _star(select: str) -> str:
@@ -131,3 +169,25 @@ def _inventory_sql() -> str:
 
 
 STOCK_OUTS_BY_STORE_SQL = _inventory_sql()
+
+
+def _coverage_sql() -> str:
+    from lakeshore.plans.star import INVENTORY_FACT_SQL, _reference_ctes
+    return f"""
+WITH {_reference_ctes()},
+inv AS ({INVENTORY_FACT_SQL}),
+snap AS (SELECT *, CAST(strptime(CAST(snapshot_date_key AS VARCHAR), '%Y%m%d') AS DATE) AS snapshot_date
+         FROM inv WHERE snapshot_date_key = (SELECT max(snapshot_date_key) FROM inv)),
+sold AS (SELECT f.store_key, f.product_key, SUM(f.quantity) AS units
+         FROM fact_sales f, (SELECT DISTINCT snapshot_date FROM snap) b
+         WHERE f.d < b.snapshot_date AND f.d >= b.snapshot_date - INTERVAL {COVER_DAYS} DAY
+         GROUP BY 1, 2)
+SELECT s.store_key, s.product_key, s.snapshot_date, s.stock_on_hand,
+       CAST(coalesce(u.units, 0) AS BIGINT) AS units_sold,
+       coalesce(u.units, 0) / {COVER_DAYS}.0 AS avg_daily_units,
+       CASE WHEN coalesce(u.units, 0) > 0 THEN s.stock_on_hand / (u.units / {COVER_DAYS}.0) END AS days_of_cover
+FROM snap s LEFT JOIN sold u ON s.store_key = u.store_key AND s.product_key = u.product_key
+"""
+
+
+STOCK_COVERAGE_REPORT_SQL = _coverage_sql()

@@ -58,6 +58,7 @@ CUSTOMER_CASES = [
     (star.customer_segment_sales, star.CUSTOMER_SEGMENT_SALES_SQL),
     (retail_reports.brand_monthly_sales, retail_reports.BRAND_MONTHLY_SALES_SQL),
     (retail_reports.customer_cohort_revenue, retail_reports.CUSTOMER_COHORT_REVENUE_SQL),
+    (retail_reports.stock_coverage_report, retail_reports.STOCK_COVERAGE_REPORT_SQL),
 ]
 
 
