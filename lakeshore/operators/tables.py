@@ -198,7 +198,9 @@ def merge_upsert(source: DataFrame, name: str, keys: list[str]) -> str:
         return save_table(source, name, "errorifexists")
     target = spark.table(name)
     src = conform(source, target.schema)
-    kept = target.join(src.select(*keys), keys, "left_anti")
+    incoming = src.select(*[F.col(quote_name(k)).alias(f"_k{i}") for i, k in enumerate(keys)])
+    matches = [target[quote_name(k)] == incoming[f"_k{i}"] for i, k in enumerate(keys)]
+    kept = target.join(incoming, matches, "left_anti")
     rewrite_table(kept.unionByName(src), name)
     return name
 

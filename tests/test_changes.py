@@ -79,3 +79,13 @@ def test_conflicts_raise_even_when_only_counting(spark):
     lines = spark.createDataFrame([(1, None, 2.0), (1, 0.0, 2.0)], "k long, d double, t double")
     with pytest.raises(Exception, match="two different"):
         unique_by_key(lines, ["k"]).count()
+
+
+def test_dotted_column_names(spark):
+    df = spark.createDataFrame([(1, 1, "a", "I"), (1, 2, None, "DELETE"), (2, 5, "x", "I"), (2, 5, "x", "I")],
+                               "`c.id` long, `c.seq` long, `c.v` string, op string")
+    assert sorted(tuple(r) for r in apply_scd1(df, "c.id", "c.seq", ["c.v"], operation="op").collect()) == [(2, "x")]
+    hist = apply_scd2(df, "c.id", "c.seq", ["c.v"], operation="op")
+    assert sorted((tuple(r) for r in hist.collect()), key=repr) == [(1, "a", 1, 2), (2, "x", 5, None)]
+    split = apply_scd2(df, "c.id", "c.seq", ["c.v"], operation="op", rows_per_task=1)
+    assert sorted((tuple(r) for r in split.collect()), key=repr) == [(1, "a", 1, 2), (2, "x", 5, None)]

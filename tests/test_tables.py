@@ -129,3 +129,13 @@ def test_labels_and_sql_functions(spark):
     assert [tuple(r) for r in got] == [("SKU-0042", "Ann Lee"), ("SKU-0007", None)]
     define_sql_function(spark, "twice", "x INT", "INT", "x * 2")
     assert spark.sql("SELECT twice(21)").collect()[0][0] == 42
+
+
+def test_merge_on_composite_keys_with_dotted_names(spark, lake):
+    name = lake.table("silver", "stock")
+    target = spark.createDataFrame([(1, 10, 5), (1, 11, 6), (2, 10, None)], "`p.id` long, store int, qty int")
+    save_table(target, name, "overwrite")
+    source = spark.createDataFrame([(1, 11, 60), (2, 11, 1)], "`p.id` long, store int, qty int")
+    merge_upsert(source, name, ["p.id", "store"])
+    got = sorted((tuple(r) for r in spark.table(name).collect()), key=repr)
+    assert got == sorted([(1, 10, 5), (1, 11, 60), (2, 10, None), (2, 11, 1)], key=repr)

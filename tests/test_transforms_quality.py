@@ -94,3 +94,14 @@ def test_unique_by_key(spark):
     bad = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
     with pytest.raises(Exception, match="two different"):
         unique_by_key(bad, ["k"]).collect()
+
+
+def test_unique_by_key_with_nan_and_strings(spark):
+    nan = float("nan")
+    same = spark.createDataFrame([(1, nan, "a"), (1, nan, "a"), (2, 1.0, None)], "k int, x double, s string")
+    assert unique_by_key(same, ["k"]).count() == 2
+    same_num = spark.createDataFrame([(1, nan), (1, nan)], "k int, x double")
+    assert unique_by_key(same_num, ["k"]).count() == 1
+    differ = spark.createDataFrame([(1, nan), (1, 1.0)], "k int, x double")
+    with pytest.raises(Exception, match="two different"):
+        unique_by_key(differ, ["k"]).count()
