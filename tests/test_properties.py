@@ -75,3 +75,37 @@ def test_batch_job_rerun_gives_the_same_gold(spark):
     first = sorted(tuple(r) for r in medallion.run_medallion_batch(lake, folder).collect())
     second = sorted(tuple(r) for r in medallion.run_medallion_batch(lake, folder).collect())
     assert first == second and len(first) == 4
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(0, 4), min_size=1, max_size=5), st.integers(0, 10), st.integers(0, 6))
+def test_snapshot_laws(spark, sizes, restore_pick, expire_days):
+    from datetime import datetime, timedelta
+
+    from lakeshore.lake import Lake
+    from lakeshore.operators.history import SnapshotTable
+    lake = Lake.open(spark, "prop", isolated=True)
+    t = SnapshotTable(lake, "h")
+    start = datetime(2026, 1, 1)
+    rows = [(load, load * 100 + i, start + timedelta(days=load)) for load, n in enumerate(sizes) for i in range(n)]
+    loads_with_rows = sorted({r[0] for r in rows})
+    if not loads_with_rows:
+        return
+    t.append_loads(spark.createDataFrame(rows, "m int, v int, ts timestamp_ntz"), "m", loaded_at_col="ts")
+    state = {}
+    acc = []
+    for sid, load in enumerate(loads_with_rows, start=1):
+        acc = acc + sorted(r[1] for r in rows if r[0] == load)
+        state[sid] = sorted(acc)
+    for sid, want in state.items():
+        assert sorted(r.v for r in t.read_version(sid).collect()) == want
+    pick = 1 + restore_pick % len(state)
+    new = t.restore(pick, loaded_at=start + timedelta(days=20))
+    state[new] = state[pick]
+    assert sorted(r.v for r in t.read_current().collect()) == state[pick]
+    removed = t.expire(start + timedelta(days=20), retention_hours=24 * expire_days)
+    latest = max(state)
+    assert latest not in removed
+    for sid, want in state.items():
+        if sid not in removed:
+            assert sorted(r.v for r in t.read_version(sid).collect()) == want
