@@ -8,8 +8,6 @@ task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -85,14 +83,6 @@ def foreign_key_violations(child: DataFrame, child_key: str, parent: DataFrame,
     return missing
 
 
-@dataclass(frozen=True)
-class ForeignKey:
-    name: str
-    column: str
-    parent_table: str
-    parent_column: str
-
-
 _FIXED_WIDTH = ("BooleanType", "ByteType", "ShortType", "IntegerType", "LongType", "FloatType",
                 "DoubleType", "DateType", "TimestampType", "TimestampNTZType")
 
