@@ -9,7 +9,9 @@
 * return_reason_summary: return requests per normalised reason, with the
   units asked for and how many requests name an existing sales line;
 * stock_coverage_report: days of stock on hand per store and product at the
-  latest month start, against average daily units sold before it.
+  latest month start, against average daily units sold before it;
+* lapsed_customers: current customers without a sales line in the last 90
+  days before the latest order date.
 
 Facts are reduced to one row per dimension key (and month) before any join,
 so skewed keys cost one row per task in the shuffles.
@@ -17,15 +19,15 @@ so skewed keys cost one row per task in the shuffles.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import dimensional as dim
 from lakeshore.plans.feeds import feed
-from lakeshore.plans.star import (INVENTORY_MONTHS, dim_product_of, fact_inventory_of,
-                                  fact_sales_of)
+from lakeshore.plans.star import (INVENTORY_MONTHS, dim_customer_of, dim_product_of,
+                                  fact_inventory_of, fact_sales_of)
 
 
 def _month_of_ym(ym: str) -> F.Column:
@@ -123,6 +125,31 @@ def stock_coverage_report(spark: SparkSession, folder: str, window_days: int = C
         F.when(daily > 0, F.col("stock_on_hand") / daily).cast("double").alias("days_of_cover"))
 
 
+LAPSE_DAYS = 90
+
+
+def lapsed_customers(spark: SparkSession, folder: str, lapse_days: int = LAPSE_DAYS) -> DataFrame:
+    """Current customers with no sales line in the ``lapse_days`` days
+    before the latest order date (or none at all): customer, segment, last
+    order date and days since it. Sales are reduced to one row per customer
+    before the join; the latest order date is one scalar."""
+    fact = fact_sales_of(spark, folder)
+    last = fact.groupBy("customer_key").agg(F.max("date_key").alias("_last"))
+    latest = fact.agg(F.max("date_key")).collect()[0][0]
+    customers = dim_customer_of(spark, folder).select("customer_key", "segment")
+    joined = customers.join(last, "customer_key", "left")
+    last_day = F.make_date((F.col("_last") / 10000).cast("int"), ((F.col("_last") / 100) % 100).cast("int"),
+                           (F.col("_last") % 100).cast("int"))
+    if latest is None:
+        return joined.select("customer_key", "segment", last_day.alias("last_order_date"),
+                             F.lit(None).cast("int").alias("days_since_last_order"))
+    ref = date(latest // 10000, latest // 100 % 100, latest % 100)
+    since = F.datediff(F.lit(ref), last_day)
+    return (joined.filter(F.col("_last").isNull() | (since > lapse_days))
+            .select("customer_key", "segment", last_day.alias("last_order_date"),
+                    since.alias("days_since_last_order")))
+
+
 # -- reference SQL (DuckDB, tables as views under their names) -------------
 
 def _star(select: str) -> str:
@@ -191,3 +218,12 @@ FROM snap s LEFT JOIN sold u ON s.store_key = u.store_key AND s.product_key = u.
 
 
 STOCK_COVERAGE_REPORT_SQL = _coverage_sql()
+
+LAPSED_CUSTOMERS_SQL = _star(f"""
+, last_line AS (SELECT customer_key, max(d) AS last_order_date FROM fact_sales GROUP BY 1),
+ref_day AS (SELECT max(d) AS ref FROM fact_sales)
+SELECT c.customer_key, c.segment, l.last_order_date,
+       CAST(date_diff('day', l.last_order_date, ref_day.ref) AS INTEGER) AS days_since_last_order
+FROM dim_customer c LEFT JOIN last_line l USING (customer_key), ref_day
+WHERE l.last_order_date IS NULL OR date_diff('day', l.last_order_date, ref_day.ref) > {LAPSE_DAYS}
+""").replace("\n\n, last_line AS", ",\nlast_line AS")

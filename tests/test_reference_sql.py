@@ -59,6 +59,7 @@ CUSTOMER_CASES = [
     (retail_reports.brand_monthly_sales, retail_reports.BRAND_MONTHLY_SALES_SQL),
     (retail_reports.customer_cohort_revenue, retail_reports.CUSTOMER_COHORT_REVENUE_SQL),
     (retail_reports.stock_coverage_report, retail_reports.STOCK_COVERAGE_REPORT_SQL),
+    (retail_reports.lapsed_customers, retail_reports.LAPSED_CUSTOMERS_SQL),
 ]
 
 
