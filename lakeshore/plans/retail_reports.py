@@ -19,7 +19,7 @@ so skewed keys cost one row per task in the shuffles.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,21 +135,22 @@ def lapsed_customers(spark: SparkSession, folder: str, lapse_days: int = LAPSE_D
     before the join; the latest order date is one scalar."""
     fact = fact_sales_of(spark, folder)
     last = fact.groupBy("customer_key").agg(F.max("date_key").alias("_last"))
-    latest = fact.agg(F.max("date_key")).collect()[0][0]
+    # The reference day as a scalar subquery over the per-customer maxima:
+    # one plan, so the fact is computed once and its exchange reused.
+    latest = last.agg(F.max("_last")).scalar()
     customers = dim_customer_of(spark, folder).select("customer_key", "segment")
     joined = customers.join(last, "customer_key", "left")
-    last_day = F.make_date((F.col("_last") / 10000).cast("int"), ((F.col("_last") / 100) % 100).cast("int"),
-                           (F.col("_last") % 100).cast("int"))
-    if latest is None:
-        return joined.select("customer_key", "segment", last_day.alias("last_order_date"),
-                             F.lit(None).cast("int").alias("days_since_last_order"))
-    ref = date(latest // 10000, latest // 100 % 100, latest % 100)
-    since = F.datediff(F.lit(ref), last_day)
+    last_day = _day_of_key(F.col("_last"))
+    since = F.datediff(_day_of_key(latest), last_day)
     return (joined.filter(F.col("_last").isNull() | (since > lapse_days))
             .select("customer_key", "segment", last_day.alias("last_order_date"),
                     since.alias("days_since_last_order")))
 
 
+def _day_of_key(k: F.Column) -> F.Column:
+    return F.make_date((k / 10000).cast("int"), ((k / 100) % 100).cast("int"), (k % 100).cast("int"))
+
+
 # -- reference SQL (DuckDB, tables as views under their names) -------------
 
 def _star(select: str) -> str:
