@@ -164,6 +164,9 @@ def rewrite_table(df: DataFrame, name: str, writer=None) -> str:
     steps); by default a plain Parquet write.
     """
     spark = df.sparkSession
+    partitioned = [c.name for c in spark.catalog.listColumns(name.replace("`", "")) if c.isPartition]
+    if partitioned:
+        raise ValueError(f"{name} is partitioned by {partitioned}; rewrite its partitions instead")
     current = table_location(spark, name).rstrip("/")
     fresh = f"{current}__v{uuid.uuid4().hex[:12]}"
     if writer is None:

@@ -139,3 +139,11 @@ def test_merge_on_composite_keys_with_dotted_names(spark, lake):
     merge_upsert(source, name, ["p.id", "store"])
     got = sorted((tuple(r) for r in spark.table(name).collect()), key=repr)
     assert got == sorted([(1, 10, 5), (1, 11, 60), (2, 10, None), (2, 11, 1)], key=repr)
+
+
+def test_rewrites_refuse_partitioned_tables(spark, lake):
+    name = lake.table("silver", "parts")
+    save_table(spark.createDataFrame([(1, 1), (2, 2)], "v int, p int"), name, "overwrite", partition_by=["p"])
+    with pytest.raises(ValueError, match="partitioned"):
+        delete_rows(spark, name, "v = 1")
+    assert spark.table(name).count() == 2
