@@ -74,3 +74,12 @@ def test_lake_namespaces(spark):
     assert sql_string("O'Hara") == "'O\\'Hara'"
     plain = Lake.open(spark, "prod")
     assert plain.schema("silver") == "prod_silver"
+
+
+def test_work_root_reads_the_session_checkpoint_folder(spark):
+    from lakeshore.session import work_root
+    root = work_root(spark)
+    assert root and root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert work_root(spark) == root
+    lake = Lake.open(spark, "dev", isolated=True)
+    assert lake.root.startswith(root + "/runs/")
