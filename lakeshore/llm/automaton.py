@@ -7,8 +7,8 @@ Patterns use literal characters, `.`-free classes such as [A-Z0-9_], groups,
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
+from functools import cache, reduce
+from itertools import count, takewhile
 
 import numpy as np
 
@@ -82,19 +82,33 @@ def backwards(node):
     return (node[0], parts[::-1] if node[0] == "chain" else parts)
 
 
+def beginning(node):
+    """The pattern up to its first open repeat. It is found wherever the whole
+    one is, and takes far fewer states beside other patterns."""
+    return (node[0], [("chain", list(takewhile(lambda part: part[0] != "repeat" or part[3] is not None
+                                               if isinstance(part, tuple) else True, chain[1])))
+                      for chain in node[1]])
+
+
 class Automaton:
     """The minimal deterministic automaton of some patterns.
 
     step[state + symbol] is the next state, where symbol is the class of a
     byte (`symbols`); states are numbered by their offset in `step`. From
     `first_accepting` on, states end a match of the patterns in `accepts`.
-    With `anywhere`, a match may begin at every byte; else only at the first,
-    and the state `dead` is never left."""
+    With `anywhere`, a match may begin at every byte, and per pattern only the
+    end that comes first is sure to be found; else a match begins at the first
+    byte, and the state `dead` is never left.
+
+    Overlapping matches inside a repeat such as [a-z]{20,} would need a state
+    for every set of counts. The highest count reaches the end first, so with
+    `anywhere` only that one is followed."""
 
     def __init__(self, patterns: list, anywhere: bool):
         moves: list[tuple[frozenset, int]] = []  # state -> (bytes, next), or no bytes
         silent: list[list[int]] = []
         numbers = count()
+        counted: dict[int, tuple[int, int]] = {}  # state -> (open repeat, how often it has matched)
 
         def new() -> int:
             moves.append((frozenset(), -1))
@@ -115,12 +129,18 @@ class Automaton:
                     silent[build(part, at)].append(end)
                 return end
             _, part, least, most = node
-            for _ in range(least):
+            run = len(moves)
+            for done in range(least):
                 at = build(part, at)
+                if most is None and isinstance(part, frozenset):
+                    counted[at - 1] = run, done
             if most is None:
                 loop = new()
                 silent[at].append(loop)
-                silent[build(part, loop)].append(loop)
+                end = build(part, loop)
+                silent[end].append(loop)
+                if isinstance(part, frozenset):
+                    counted[end - 1] = run, least
                 return loop
             end = new()
             silent[at].append(end)
@@ -132,8 +152,9 @@ class Automaton:
         begin = new()
         ends = {build(node, begin): i for i, node in enumerate(patterns)}
 
-        def closed(states) -> frozenset:
-            seen, todo = set(states), list(states)
+        @cache
+        def closed(state: int) -> frozenset:
+            seen, todo = {state}, [state]
             while todo:
                 for other in silent[todo.pop()]:
                     if other not in seen:
@@ -141,18 +162,26 @@ class Automaton:
                         todo.append(other)
             return frozenset(s for s in seen if moves[s][0] or s in ends)
 
+        def furthest(states: frozenset) -> frozenset:
+            highest: dict[int, int] = {}
+            for run, done in (counted[s] for s in states if s in counted):
+                highest[run] = max(done, highest.get(run, 0))
+            return frozenset(s for s in states if s not in counted or highest[counted[s][0]] == counted[s][1])
+
         used = sorted({chars for chars, _ in moves if chars}, key=sorted)
         kinds: dict[tuple, int] = {}
         self.symbols = bytes(kinds.setdefault(tuple(b in chars for chars in used), len(kinds)) for b in range(256))
         examples = [self.symbols.index(i) for i in range(len(kinds))]
 
         # Subset construction.
-        start = closed([begin])
+        start = closed(begin)
         subsets, table = {start: 0}, []
         for subset in (todo := [start]):
             row = []
             for byte in examples:
-                to = closed([moves[s][1] for s in subset if byte in moves[s][0]]) | (start if anywhere else frozenset())
+                to = frozenset().union(*(closed(moves[s][1]) for s in subset if byte in moves[s][0]))
+                if anywhere:
+                    to = furthest(to | start)
                 if to not in subsets:
                     subsets[to] = len(subsets)
                     todo.append(to)

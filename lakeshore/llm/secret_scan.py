@@ -13,24 +13,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.automaton import Automaton, backwards, parse
+from lakeshore.llm.automaton import Automaton, backwards, beginning, parse
 from lakeshore.llm.common import code_points, read_table
 
 #: Kind -> pattern. The first three are the general shapes; the others are the
-#: published formats of well-known services' credentials.
+#: published prefixes of well-known services' credentials, where 16 characters
+#: are enough, since a credential may be cut off.
 RULES = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]+""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
     "private_key": r"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----",
-    "github": r"gh[pousr]_[A-Za-z0-9]{36,}",
+    "github": r"gh[pousr]_[A-Za-z0-9]{16,}",
     "slack": r"xox[abprs]-[A-Za-z0-9-]{10,}",
-    "google": r"AIza[A-Za-z0-9_-]{35}",
+    "google": r"AIza[A-Za-z0-9_-]{16,}",
     "stripe": r"[rs]k_live_[A-Za-z0-9]{16,}",
     "web_token": r"eyJ[A-Za-z0-9_-]{8,}[.]eyJ[A-Za-z0-9_-]{8,}[.][A-Za-z0-9_-]{8,}",
 }
@@ -57,11 +59,15 @@ class _Rule:
 class SecretScanner:
     """`rules` map kinds to patterns. The earliest match of a pattern must also
     be the one that is complete first, as with any prefix and a run of
-    characters after it."""
+    characters after it.
+
+    Services' credentials begin with rare prefixes, so the combined automaton
+    looks for those, and the rule's own automaton decides."""
 
     def __init__(self, rules: dict[str, str] | None = None):
         parsed = {kind: parse(pattern) for kind, pattern in (rules or RULES).items()}
-        self.combined = Automaton(list(parsed.values()), anywhere=True)
+        self.combined = Automaton([node if kind in GENERAL else beginning(node) for kind, node in parsed.items()],
+                                  anywhere=True)
         self.rules = [_Rule(kind, Automaton([node], anywhere=True), Automaton([node], anywhere=False),
                             Automaton([backwards(node)], anywhere=False)) for kind, node in parsed.items()]
 
@@ -70,6 +76,8 @@ class SecretScanner:
         found = []
         for number, end in self.combined.first_ends(data).items():
             rule, done = self.rules[number], 0
+            if rule.kind not in GENERAL:
+                end = rule.search.first_end(data)
             while end is not None:
                 start = end - rule.backwards.longest(data, range(end - 1, done - 1, -1))
                 done = start + rule.forwards.longest(data, range(start, len(data)))
@@ -102,9 +110,14 @@ class SecretScanner:
         return b"".join([*parts, data[done:]])
 
 
+@cache
+def _standard_scanner() -> SecretScanner:
+    return SecretScanner()
+
+
 def secret_spans(text: str | Column = "text", rules: dict[str, str] | None = None) -> Column:
     """An array of (kind, start, end) for a text column."""
-    scanner = SecretScanner(rules)
+    scanner = SecretScanner(rules) if rules else _standard_scanner()
 
     @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -117,7 +130,7 @@ def secret_spans(text: str | Column = "text", rules: dict[str, str] | None = Non
 
 def without_secrets(text: str | Column = "text", rules: dict[str, str] | None = None) -> Column:
     """The text with its secrets replaced; NULL stays NULL."""
-    scanner = SecretScanner(rules)
+    scanner = SecretScanner(rules) if rules else _standard_scanner()
 
     @F.pandas_udf("binary")
     def redacted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -135,7 +148,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     found = read_table(spark, folder, "documents").select("doc_id", secret_spans().alias("found"))
     general = F.filter("found", lambda s: s.kind.isin(*GENERAL))
-    counts = [F.size(F.filter("found", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter("found.kind", F.lit(kind).eqNullSafe)).cast("long").alias(f"n_{kind}")
               for kind in GENERAL]
     return found.select("doc_id", *counts, F.sha2(listed(general), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
