@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import measured, read_table
+from lakeshore.llm.common import BROADCAST_ROWS, cut, read_table
 
 LEAST_PAGES = 10
 
@@ -137,7 +137,10 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     templates = (seen.groupBy("host", "container").count().where(F.col("count") >= least_pages)
                  .select(F.col("host").alias("_host"), "container"))
     # A host's own templates: parts of its design, not of its pages.
-    by_host = measured(templates.groupBy("_host").agg(F.collect_list("container").alias("_templates")))
+    templates = cut(templates)
+    by_host = templates.groupBy("_host").agg(F.collect_list("container").alias("_templates"))
+    if templates.count() <= BROADCAST_ROWS:
+        by_host = F.broadcast(by_host)
     return (pages.join(by_host, host == F.col("_host"), "left")
             .withColumn("text", main_text("html", "_templates")).drop("_host", "_templates"))
 
