@@ -50,7 +50,7 @@ def product_dimension(current_products: DataFrame) -> DataFrame:
     return current_products.select(
         F.col("product_id").alias("product_key"), "sku", "product_name",
         F.col("product_category").alias("category"), "brand",
-        F.round(F.col("unit_cost").cast("decimal(20,6)"), 2).cast("decimal(10,2)").alias("unit_cost"))
+        F.col("unit_cost").cast("decimal(10,2)").alias("unit_cost"))
 
 
 def customer_dimension(current_customers: DataFrame, changes: DataFrame,

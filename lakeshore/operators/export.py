@@ -13,12 +13,13 @@ from lakeshore.functions.text import formula_safe, sheet_safe
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',  # quotes are doubled, as every CSV reader expects
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 # Reading back: an empty unquoted cell is NULL and a quoted "" is the empty
 # string; a nullValue that never occurs keeps Spark from folding "" to NULL.
-CSV_READ_OPTIONS = {"header": "true", "multiLine": "true", "inferSchema": "false",
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "inferSchema": "false",
                     "nullValue": "\u0000<null>\u0000"}
 
 

@@ -1,6 +1,11 @@
+import csv
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
-from lakeshore.operators.export import (export_append_checked, export_csv, export_json,
+from lakeshore.operators.dimensional import product_dimension
+from lakeshore.operators.export import (CSV_READ_OPTIONS, export_append_checked, export_csv, export_json,
                                         export_sheet, read_export_csv)
 from lakeshore.operators.policies import customer_views
 from lakeshore.operators.tables import save_table
@@ -33,6 +38,21 @@ def test_csv_export_round_trip(spark, lake):
     assert back["1"].phone_number == "'+1 555 0100"
 
 
+def test_csv_cell_with_quotes_stays_one_cell(spark, tmp_path):
+    value = 'x",=1+2,"y'
+    path = export_csv(spark.createDataFrame([(1, value)], "a int, b string").coalesce(1), str(tmp_path / "out"))
+    with next(Path(path).glob("*.csv")).open(newline="") as file:
+        assert list(csv.reader(file)) == [["a", "b"], ["1", value]]
+    assert spark.read.options(**CSV_READ_OPTIONS).csv(path).first().b == value
+
+
+def test_unit_cost_is_rounded_once(spark):
+    products = spark.createDataFrame([(1, 1.00499996), (2, 1.005)], "product_id int, unit_cost double").selectExpr(
+        "*", "'s' as sku", "'n' as product_name", "'c' as product_category", "'b' as brand")
+    assert [r.unit_cost for r in product_dimension(products).orderBy("product_key").collect()] == [
+        Decimal("1.00"), Decimal("1.01")]
+
+
 def test_append_checked(spark, lake):
     df = _customers(spark)
     path = lake.path("exports", "c")
