@@ -44,10 +44,13 @@ def identity(entity: Column) -> Column:
             .when(F.length(digits) >= 9, F.right(digits, F.lit(10))).otherwise(F.regexp_replace(entity, r"\.", "")))
 
 
-def surrogate(entity: Column, key: str, draw: Column) -> Column:
-    """The `draw`-th surrogate of an entity."""
-    noise = F.sha2(F.concat_ws("|", F.lit(key), identity(entity), draw.cast("string")), 256)
+def noise(who: Column, key: str, draw: Column) -> Column:
+    """64 hex digits for the `draw`-th surrogate of an identity."""
+    return F.sha2(F.concat_ws("|", F.lit(key), who, draw.cast("string")), 256)
 
+
+def surrogate(entity: Column, noise: Column) -> Column:
+    """What the noise makes of an entity."""
     def number(at: int, below: int) -> Column:
         return F.conv(F.substring(noise, at, 4), 16, 10).cast("int") % below
 
@@ -64,7 +67,8 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
         F.substr(stream, F.length(F.regexp_replace(F.substr(entity, i + 1), r"\D", "")), F.lit(1))).otherwise(c)), "")
     title = F.regexp_extract(entity, f"^(?:{WOMEN}|{MEN})", 0)
     first = F.when(title.rlike(f"^{WOMEN}"), pick(WOMENS_NAMES, 1)).otherwise(pick(MENS_NAMES, 1))
-    last = F.initcap(F.concat(*[pick(SYLLABLES, at) for at in (5, 9, 13, 17, 21)]))
+    # Seven syllables make 16^7 surnames, more than any corpus has.
+    last = F.initcap(F.concat(*[pick(SYLLABLES, at) for at in range(5, 33, 4)]))
     full = F.when(F.substr(entity, F.length(title) + 1).contains(" "), F.concat_ws(" ", first, last)).otherwise(last)
     name = F.concat(title, F.when(entity.rlike(r"\p{IsCyrillic}"), F.translate(full, LATIN, CYRILLIC)).otherwise(full))
     return (F.when(entity.contains("@"), email).when(entity.rlike(f"^{ADDRESS}$"), address)
@@ -73,12 +77,14 @@ def surrogate(entity: Column, key: str, draw: Column) -> Column:
 
 def redraws(entities: DataFrame, key: str) -> DataFrame:
     """(identity, draw) of the entities whose first surrogate is another's
-    surrogate or another real entity; `entities` has a column `entity`."""
-    real = cut(entities.groupBy(identity(F.col("entity")).alias("identity")).agg(F.min("entity").alias("entity"))
-               .withColumn("draw", F.lit(0)))
+    surrogate or another real entity; `entities` has `identity` and `entity`."""
+    real = cut(entities.groupBy("identity").agg(F.min("entity").alias("entity")).withColumn("draw", F.lit(0)))
     drawn = real
     while True:
-        made = drawn.withColumn("made", identity(surrogate(F.col("entity"), key, F.col("draw"))))
+        # Columns of their own keep each step from being worked out again by the next.
+        made = cut(drawn.withColumn("noise", noise(F.col("identity"), key, F.col("draw")))
+                   .withColumn("text", surrogate(F.col("entity"), F.col("noise")))
+                   .select("identity", "draw", identity(F.col("text")).alias("made")))
         # The earliest draw keeps a shared surrogate; ties go to the smallest identity.
         owners = made.groupBy("made").agg(F.min(F.struct("draw", "identity")).alias("owner"), F.count("*").alias("n"))
         lost = (made.join(owners.where("n > 1"), "made").where("identity <> owner.identity").select("identity")
@@ -94,18 +100,18 @@ def redraws(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """`docs` with surrogates in `text` and their number in `n_entities`."""
     found = F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0))
-    again = redraws(docs.select(F.explode(found).alias("entity")), key)
+    mentions = cut(docs.select(F.xxhash64(text).alias("_text"), F.explode(found).alias("entity"))
+                   .select("_text", identity(F.col("entity")).alias("identity"), "entity"))
     # Texts with a redrawn entity are few; the others meet no partner here.
-    mentions = docs.select(F.xxhash64(text).alias("_text"), F.explode(found).alias("entity")).select(
-        "_text", identity(F.col("entity")).alias("identity")).distinct()
-    own = (mentions.join(again, "identity").groupBy("_text")
+    own = (mentions.select("_text", "identity").distinct().join(redraws(mentions, key), "identity").groupBy("_text")
            .agg(F.map_from_entries(F.collect_list(F.struct("identity", "draw"))).alias("_draws")))
-    made = F.transform("_found", lambda e: surrogate(
-        e, key, F.coalesce(F.try_element_at(F.col("_draws"), identity(e)), F.lit(0))))
-    joined = F.array_join(F.zip_with(F.split(F.col(text), ENTITY, -1), made,
+    noises = F.transform(F.transform("_found", identity), lambda who: noise(
+        who, key, F.coalesce(F.try_element_at(F.col("_draws"), who), F.lit(0))))
+    joined = F.array_join(F.zip_with(F.split(F.col(text), ENTITY, -1), F.zip_with("_found", noises, surrogate),
                                      lambda plain, new: F.concat(plain, F.coalesce(new, F.lit("")))), "")
     return (docs.join(own, F.xxhash64(text) == F.col("_text"), "left").withColumn("_found", found)
-            .withColumns({text: joined, "n_entities": F.coalesce(F.size("_found"), F.lit(0)).cast("long")})
+            .withColumns({text: F.when(F.size("_found") > 0, joined).otherwise(F.col(text)),
+                          "n_entities": F.coalesce(F.size("_found"), F.lit(0)).cast("long")})
             .drop("_text", "_draws", "_found"))
 
 
