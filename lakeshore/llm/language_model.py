@@ -1,8 +1,11 @@
 """Log-probabilities of whole texts from a gated recurrent language model.
 
-The model knows the SIDE * SIDE most frequent words, the end of a text among
-them, in SIDE classes of SIDE words; a probability is that of the class times
-that of the word in its class, so a step costs 2 * SIDE outputs. All other words
+The model knows the words that make up most of the training texts, however many
+that takes: the most frequent ones up to a share of KNOWN of all words, except
+those seen only once. They and the end of a text are dealt by frequency into
+classes of groups of words, equally many of each; a probability is that of the
+class times that of the group in it times that of the word in the group, so the
+outputs of a step grow with the cube root of the vocabulary. The few other words
 share one entry, and their own counts divide its probability among them.
 It begins as the word frequencies and learns from every training text: each
 task trains on its texts by truncated backpropagation, and Spark averages the
@@ -15,7 +18,9 @@ training texts. Repeated rows are each counted and scored.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,11 +29,13 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.common import cut, read_table
 
-SIDE = 32
+KNOWN = 0.9
 HIDDEN = 16
 WINDOW = 24
 STREAMS = 64
 RATE = 0.05
+#: Weights that travel in one row when the tasks' models are averaged.
+PIECE = 16_384
 
 END = " "  # no word holds a space
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -44,20 +51,28 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 class RecurrentModel:
-    """`counts` has the count of every entry, SIDE * SIDE of them; entry i is
-    word i % SIDE of class i // SIDE."""
+    """`counts` has the count of every entry; entry i is word i % side of group
+    i // side, and group g is in class g // side. The next cube has room for all."""
 
     def __init__(self, counts: np.ndarray, hidden: int = HIDDEN, seed: int = 7):
         rng = np.random.default_rng(seed)
-        share = (counts + 0.5).reshape(SIDE, SIDE)
+        self.side = side = next(n for n in count(2) if n ** 3 >= len(counts))
+        share = np.full(side ** 3, 1e-9)  # what fills the cube has no word
+        share[:len(counts)] = counts + 0.5
+        words = share.reshape(-1, side)
+        groups = words.sum(1).reshape(-1, side)
+        classes = groups.sum(1)
         self.weights = {
-            "inputs": rng.normal(0, 0.1, (SIDE * SIDE, 3 * hidden)),
+            "inputs": rng.normal(0, 0.1, (len(counts), 3 * hidden)),
             "state": rng.normal(0, hidden ** -0.5, (hidden, 3 * hidden)),
-            "classes": np.zeros((hidden, SIDE)), "class_bias": np.log(share.sum(1) / share.sum()),
-            "words": np.zeros((SIDE, hidden, SIDE)), "word_bias": np.log(share / share.sum(1, keepdims=True))}
+            "classes": np.zeros((1, hidden, side)), "class_bias": np.log(classes / classes.sum())[None],
+            "groups": np.zeros((side, hidden, side)), "group_bias": np.log(groups / groups.sum(1, keepdims=True)),
+            "words": np.zeros((side * side, hidden, side)), "word_bias": np.log(words / words.sum(1, keepdims=True))}
         self.weights = {name: w.astype(np.float32) for name, w in self.weights.items()}
         self.hidden = hidden
-        self.squares = {name: np.full_like(w, 1e-4) for name, w in self.weights.items()}
+        self.squares: dict[str, np.ndarray] = {}
+        self.grads: dict[str, np.ndarray] = {}
+        self.touched: dict[str, np.ndarray] = {}
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
@@ -70,7 +85,8 @@ class RecurrentModel:
 
     def window(self, before: np.ndarray, after: np.ndarray, real: np.ndarray, state: np.ndarray, learn: bool):
         """One window of (steps, texts) entries: the log-probability of each
-        `after` and the last state; with `learn`, also the gradients."""
+        `after` and the last state; with `learn`, also the gradients, which
+        are zero outside the rows in `touched`."""
         w, n = self.weights, self.hidden
         steps, memory = len(before), [state]
         gates = []
@@ -83,34 +99,46 @@ class RecurrentModel:
             state = new + keep * (state - new)
             memory.append(state)
         hidden, target, weight = np.concatenate(memory[1:]), after.ravel(), real.ravel()
-        kind, word = np.divmod(target, SIDE)
-        rows = np.arange(len(target))
-        classes = _log_softmax(hidden @ w["classes"] + w["class_bias"])
-        scores = classes[rows, kind]
-        grads = {name: np.zeros_like(value) for name, value in w.items()} if learn else {}
-        back = np.zeros_like(hidden)
+        if learn and not self.grads:
+            self.grads = {name: np.zeros_like(value) for name, value in w.items()}
+        group, word = np.divmod(target, self.side)
+        scores, back = np.zeros_like(hidden[:, 0]), np.zeros_like(hidden)
+        for names, node, pick in ((("classes", "class_bias"), np.zeros_like(group), group // self.side),
+                                  (("groups", "group_bias"), group // self.side, group % self.side),
+                                  (("words", "word_bias"), group, word)):
+            self._choose(names, node, pick, hidden, weight, scores, back, learn)
         if learn:
-            error = np.exp(classes)
-            error[rows, kind] -= 1
-            error *= weight[:, None]
-            grads["classes"], grads["class_bias"] = hidden.T @ error, error.sum(0)
-            back += error @ w["classes"].T
-        for c in np.unique(kind):
-            own = np.flatnonzero(kind == c)
-            words = _log_softmax(hidden[own] @ w["words"][c] + w["word_bias"][c])
-            scores[own] += words[np.arange(len(own)), word[own]]
-            if learn:
-                error = np.exp(words)
-                error[np.arange(len(own)), word[own]] -= 1
-                error *= weight[own, None]
-                grads["words"][c], grads["word_bias"][c] = hidden[own].T @ error, error.sum(0)
-                back[own] += error @ w["words"][c].T
+            self._backwards(before, memory, gates, back.reshape(steps, -1, n), self.grads)
+        return scores.reshape(after.shape) * real, state, self.grads if learn else {}
+
+    def _choose(self, names, node, pick, hidden, weight, scores, back, learn: bool) -> None:
+        """Adds to `scores` the log-probability of each `pick` among the
+        outputs of its `node`, and to `back` the gradients of `hidden`."""
+        weights, bias = (self.weights[name] for name in names)
+        order = np.argsort(node, kind="stable")
+        used, first = np.unique(node[order], return_index=True)
+        spans = list(zip(used.tolist(), first.tolist(), [*first[1:].tolist(), len(node)]))
+        given, rows, pick = hidden[order], np.arange(len(node)), pick[order]
+        found = bias[node[order]]
+        for c, start, end in spans:
+            found[start:end] += given[start:end] @ weights[c]
+        found = _log_softmax(found)
+        scores[order] += found[rows, pick]
         if learn:
-            self._backwards(before, memory, gates, back.reshape(steps, -1, n), grads)
-        return scores.reshape(after.shape) * real, state, grads
+            error = np.exp(found)
+            error[rows, pick] -= 1
+            error *= weight[order, None]
+            through = np.empty_like(given)
+            for c, start, end in spans:
+                through[start:end] = error[start:end] @ weights[c].T
+                self.grads[names[0]][c] = given[start:end].T @ error[start:end]
+            back[order] += through
+            self.grads[names[1]][used] = np.add.reduceat(error, first)
+            self.touched |= dict.fromkeys(names, used)
 
     def _backwards(self, before, memory, gates, back, grads) -> None:
         later, inputs = np.zeros_like(memory[0]), []
+        grads["state"][:] = 0
         for t in reversed(range(len(before))):
             (keep, reset, new, own), total = gates[t], back[t] + later
             d_new = total * (1 - keep) * (1 - new * new)
@@ -123,8 +151,21 @@ class RecurrentModel:
         entries, change = before[::-1].ravel(), np.concatenate(inputs)
         order = np.argsort(entries, kind="stable")
         found, first = np.unique(entries[order], return_index=True)
+        self.touched["inputs"] = found
         grads["inputs"][found] = np.add.reduceat(change[order], first)
 
+    def _learn(self, tokens: float) -> None:
+        """A step along the last gradients, which then are zero again."""
+        if not self.squares:
+            self.squares = {name: np.full_like(w, 1e-4) for name, w in self.weights.items()}
+        for name, grads in self.grads.items():
+            rows = self.touched.get(name, slice(None))
+            grad = grads[rows] / tokens
+            squares = self.squares[name][rows] + grad * grad
+            self.squares[name][rows] = squares
+            self.weights[name][rows] -= RATE * grad / np.sqrt(squares)
+            grads[rows] = 0
+
     def read(self, texts: list[np.ndarray], learn: bool = False) -> np.ndarray:
         """The natural log-probability of each text, an array of entries that
         ends with the end. Texts are read side by side, longest first."""
@@ -141,13 +182,11 @@ class RecurrentModel:
                     part = texts[i][start:start + steps]
                     after[:len(part), column], real[:len(part), column] = part, 1
                 before = np.vstack([last[None, :len(group)], after[:-1]])
-                found, state, grads = self.window(before, after, real, state[:len(group)], learn)
+                found, state, _ = self.window(before, after, real, state[:len(group)], learn)
                 scores[group] += found.sum(0, dtype=np.float64)
                 last = after[-1]
-                for name, grad in grads.items():
-                    grad /= real.sum()
-                    self.squares[name] += grad * grad
-                    self.weights[name] -= RATE * grad / np.sqrt(self.squares[name])
+                if learn:
+                    self._learn(real.sum())
         return scores
 
 
@@ -165,13 +204,36 @@ def train(texts: DataFrame, model: RecurrentModel, numbers: dict[bytes, int]) ->
             tokens += sum(map(len, entries))
             model.read(entries, learn=True)
         if tokens:
-            values = model.flat().astype(float)
-            yield pd.DataFrame({"cell": np.arange(len(values)), "value": values * tokens, "tokens": float(tokens)})
+            values = model.flat()
+            for piece, at in enumerate(range(0, len(values), PIECE)):
+                yield pd.DataFrame({"piece": [piece], "tokens": [float(tokens)], "weights": [values[at:at + PIECE].tobytes()]})
 
-    cells = (texts.select("text").mapInPandas(shard, "cell int, value double, tokens double")
-             .groupBy("cell").agg((F.sum("value") / F.sum("tokens")).alias("value")).orderBy("cell").toPandas())
-    if len(cells):  # as many rows as the model has weights
-        model.load(cells["value"].to_numpy())
+    def mean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        totals: Counter = Counter()
+        for batch in batches:
+            for piece, tokens, weights in batch.itertuples(index=False):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(weights, np.float32) * np.float64(tokens)
+                totals[piece] += tokens
+        for piece, values in sums.items():
+            yield pd.DataFrame({"piece": [piece], "tokens": [totals[piece]],
+                                "weights": [(values / totals[piece]).astype(np.float32).tobytes()]})
+
+    row = "piece int, tokens double, weights binary"
+    pieces = texts.select("text").mapInPandas(shard, row).repartition("piece").mapInPandas(mean, row).collect()
+    if pieces:  # together as large as the model
+        model.load(np.frombuffer(b"".join(p.weights for p in sorted(pieces, key=lambda p: p.piece)), np.float32))
+
+
+def least_count(counts: DataFrame, total: int) -> int:
+    """The count from which on words are known: those of this count or more
+    make up KNOWN of the `total`, or all that were seen twice do not."""
+    covered = 0
+    for row in counts.where("c > 1").groupBy("c").agg(F.sum("c").alias("tokens")).orderBy(F.desc("c")).collect():
+        covered += row.tokens
+        if covered >= KNOWN * total:
+            return row.c
+    return 2
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -184,7 +246,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 .groupBy("row", "held_out", "word").agg(F.count("*").alias("times")))
     counts = cut(pairs.where(~F.col("held_out")).groupBy("word").agg(F.sum("times").alias("c")))
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("c"), "word").limit(SIDE * SIDE - 2).collect()
+    top = counts.where((F.col("word") != END) & (F.col("c") >= least_count(counts, total))).orderBy(F.desc("c"), "word").collect()
     ends = counts.where(F.col("word") == END).select("c").first()
     rare, rare_words = total - sum(row.c for row in top) - (ends.c if ends else 0), distinct - len(top) - bool(ends)
 
@@ -201,9 +263,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
               .otherwise(0.0)).alias("rare_score"))
 
     numbers = {row.word.encode(): i for i, row in enumerate(top, 2)}
-    sizes = np.zeros(SIDE * SIDE)
-    sizes[:len(top) + 2] = [ends.c if ends else 0, rare, *(row.c for row in top)]
-    model = RecurrentModel(sizes)
+    model = RecurrentModel(np.array([ends.c if ends else 0, rare, *(row.c for row in top)]))
     texts = docs.withColumn("text", F.col("text").cast("binary"))
     train(texts.where(~F.col("held_out")), model, numbers)
 

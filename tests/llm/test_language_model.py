@@ -3,12 +3,12 @@ import zlib
 
 import numpy as np
 
-from lakeshore.llm.language_model import SIDE, RecurrentModel, document_scores
+from lakeshore.llm.language_model import KNOWN, RecurrentModel, document_scores, least_count
 
 
 def test_gradients_match_differences():
     rng = np.random.default_rng(1)
-    model = RecurrentModel(rng.integers(1, 50, SIDE * SIDE), hidden=4)
+    model = RecurrentModel(rng.integers(1, 50, 1024), hidden=4)
     model.weights = {name: w.astype(float) + rng.normal(0, 0.2, w.shape) for name, w in model.weights.items()}
     before, after = rng.integers(0, 90, (2, 5, 3))
     real, state = np.ones((5, 3)), rng.normal(0, 1, (3, 4))
@@ -40,3 +40,15 @@ def test_held_out_texts_score_above_word_counts(spark, tmp_path):
     assert {r.doc_id for r in held} == {i for i, _ in rows if i is not None and zlib.crc32(str(i).encode()) % 5 == 1}
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert {r.n_tokens for r in found if r.doc_id in (10_001, 10_002)} == {1}
+
+
+def test_known_words_grow_with_the_texts(spark):
+    for distinct in (2_000, 20_000):
+        counts = spark.range(1, distinct + 1).selectExpr("concat('w', id) as word", "100000 div id as c")
+        sizes = [row.c for row in counts.collect()]
+        least = least_count(counts, sum(sizes))
+        known = [c for c in sizes if c >= least]
+        assert sum(known) >= KNOWN * sum(sizes) > sum(c for c in sizes if c > least)
+        assert len(known) > distinct / 4 and RecurrentModel(np.array(known)).side ** 3 >= len(known)
+    once = spark.range(50).selectExpr("concat('w', id) as word", "1 as c")
+    assert least_count(once, 50) == 2
