@@ -29,13 +29,24 @@ RULES = {
     "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]+""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "private_key": r"-----BEGIN ([A-Z]+ )*PRIVATE KEY-----",
+    "private_key": r"-----BEGIN ([A-Z]+ )*PRIVATE KEY( BLOCK)?-----",
     "github": r"gh[pousr]_[A-Za-z0-9]{16,}",
     "slack": r"xox[abprs]-[A-Za-z0-9-]{10,}",
     "google": r"AIza[A-Za-z0-9_-]{16,}",
     "stripe": r"[rs]k_live_[A-Za-z0-9]{16,}",
     "web_token": r"eyJ[A-Za-z0-9_-]{8,}[.]eyJ[A-Za-z0-9_-]{8,}[.][A-Za-z0-9_-]{8,}",
 }
+#: What may stand between two lines of a key: white space, also as written in
+#: source code, and marks of quotes and comments.
+_BREAK = "([\t\n\r \"'>#*|]|\\\\[nr])+"
+#: Kind -> how a match goes on after its rule. A private key goes up to its END
+#: line. If that is missing, it goes on for lines of key characters and what is
+#: left of a last one.
+RESTS = {
+    "private_key": "([\t-,.-~]|-[\t-,.-~])*-----END ([A-Z]+ )*PRIVATE KEY( BLOCK)?-----"
+                   f"|({_BREAK}[A-Za-z-]+: [A-Za-z0-9,-]+)*({_BREAK}[A-Za-z0-9+/=]{{20,}})+({_BREAK}[A-Za-z0-9+/=]+)?"
+                   "|([\n\r]|\\\\[nr])+[A-Za-z0-9+/=]+",
+}
 GENERAL = ("assign", "access", "hex")
 
 #: A word after "password:" is taken for a value from this length on.
@@ -48,6 +59,11 @@ def _is_value(match: bytes) -> bool:
     return len(match[sign + 1:].lstrip(b" ").lstrip(b"\"'")) >= LEAST_VALUE
 
 
+def _whole(kind: str, node):
+    """A parsed rule with what may follow it."""
+    return ("chain", [node, ("repeat", parse(RESTS[kind]), 0, 1)]) if kind in RESTS else node
+
+
 @dataclass
 class _Rule:
     kind: str
@@ -68,7 +84,7 @@ class SecretScanner:
         parsed = {kind: parse(pattern) for kind, pattern in (rules or RULES).items()}
         self.combined = Automaton([node if kind in GENERAL else beginning(node) for kind, node in parsed.items()],
                                   anywhere=True)
-        self.rules = [_Rule(kind, Automaton([node], anywhere=True), Automaton([node], anywhere=False),
+        self.rules = [_Rule(kind, Automaton([node], anywhere=True), Automaton([_whole(kind, node)], anywhere=False),
                             Automaton([backwards(node)], anywhere=False)) for kind, node in parsed.items()]
 
     def byte_spans(self, data: bytes) -> list[tuple[int, int, int]]:
