@@ -3,9 +3,11 @@
 Menus, footers, adverts, forms, comments and the like go by their tags and
 names. What a site marks in no such way gives itself away by recurring: each
 container element is hashed with all that it holds, the hashes are counted per
-host, and containers found on `least_pages` pages or more of a host go too.
-Pages with the same text count once, so copies of an article do not remove it,
-and single paragraphs of an article always stay.
+host, and containers found on `least_pages` pages or more and on at least
+`least_share` of a host's pages go too. Pages with the same text count once, so
+copies of an article do not remove it. Single paragraphs of an article always
+stay, and so does a container that holds most of a page's text, with all in it:
+it is the article's body, met again under other headlines.
 
 Odd input: NULL and empty pages, and pages of nothing but markup, have an empty
 text. Pages without a host share one. Repeated rows are each returned.
@@ -22,9 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import BROADCAST_ROWS, cut, read_table
+from lakeshore.llm.common import BROADCAST_ROWS, cut, measured, read_table
 
 LEAST_PAGES = 10
+LEAST_SHARE = 0.1
+#: Characters of a body on pages that mark no article; less may be a slogan.
+LEAST_BODY = 100
 
 CONTAINERS = frozenset("div section ul ol dl table aside header details figure blockquote".split())
 BLOCKS = CONTAINERS | frozenset("html body main article p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr "
@@ -106,16 +111,20 @@ class Page(HTMLParser):
 
     def main_text(self, templates=()) -> str:
         """The blocks of the article, or of the page if it has none."""
-        gone = set()
+        marked = any(depth for _, depth in self.blocks)
+        sizes = [len(text) if depth or not marked else 0 for text, depth in self.blocks]
+        gone, body = set(), set()
         for number, first, end in self.containers:
             if number in templates:
-                gone.update(range(first, end))
-        marked = any(depth for _, depth in self.blocks)
+                size = sum(sizes[first:end])
+                is_body = 2 * size > sum(sizes) and (marked or size >= LEAST_BODY)
+                (body if is_body else gone).update(range(first, end))
+        gone -= body
         return "\n".join(text for at, (text, depth) in enumerate(self.blocks)
                          if at not in gone and (depth or not marked))
 
 
-def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """The pages (`url`, `html`) with their main text in `text`."""
     @F.pandas_udf("struct<page: long, containers: array<long>>")
     def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -132,10 +141,14 @@ def extract_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
                              for html, own in zip(htmls, templates)], dtype=object)
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    seen = (pages.select(host.alias("host"), outline("html").alias("outline"))
-            .select("host", "outline.page", F.explode("outline.containers").alias("container")).distinct())
-    templates = (seen.groupBy("host", "container").count().where(F.col("count") >= least_pages)
-                 .select(F.col("host").alias("_host"), "container"))
+    # Every page also has the container NULL, whose count is that of the host's pages.
+    seen = (pages.select(host.alias("_host"), outline("html").alias("outline"))
+            .select("_host", "outline.page", F.explode(F.array_append("outline.containers", F.lit(None).cast("long")))
+                    .alias("container")).distinct())
+    counts = cut(seen.groupBy("_host", "container").count().where(F.col("count") >= least_pages))
+    sizes = measured(counts.where("container IS NULL").select("_host", F.col("count").alias("pages")))
+    templates = (counts.where("container IS NOT NULL").join(sizes, "_host")
+                 .where(F.col("count") >= least_share * F.col("pages")).select("_host", "container"))
     # A host's own templates: parts of its design, not of its pages.
     templates = cut(templates)
     by_host = templates.groupBy("_host").agg(F.collect_list("container").alias("_templates"))

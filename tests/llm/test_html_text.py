@@ -19,3 +19,16 @@ def test_containers_of_many_pages_go(spark):
              extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()]
     assert sorted(texts) == ([(i, f"Text {i}") for i in range(12)] + [(20 + i, "Same article") for i in range(12)]
                              + [(40, ""), (41, ""), (41, "")])
+
+
+def test_parts_of_articles_stay(spark):
+    table = "<table><tr><td>Same table</td></tr></table>"
+    body = f"<div><p>{'A body under several headlines. ' * 8}</p>{table}</div>"
+    rows = [(i, f"<article><p>Text {i} of this large site</p>{table if i < 15 else ''}</article>") for i in range(300)]
+    rows += [(1000 + i, f"<article><h1>Headline {i}</h1>{body}</article>") for i in range(40)]
+    rows += [(2000 + i, f"<h1>Headline {i}</h1>{body}") for i in range(40)]
+    pages = spark.createDataFrame([(i, f"http://{'cba'[i // 1000]}.org/{i}", html) for i, html in rows],
+                                  "page_id int, url string, html string")
+    texts = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert all(("Same table" in texts[i]) == ("Same table" in html) for i, html in rows)
+    assert all("A body under" in texts[i] for i, _ in rows if i >= 1000)
