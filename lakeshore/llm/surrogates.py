@@ -38,10 +38,14 @@ LATIN, CYRILLIC = "abdefgiklmnoprstuvzABDEFGIKLMNOPRSTUVZj", "абдефгикл
 
 
 def identity(entity: Column) -> Column:
-    """What makes two mentions the same: the last ten digits or letters only."""
+    """What makes two mentions the same: all their digits, or letters, without
+    punctuation. A phone number without a country code is one of country 1."""
     digits = F.regexp_replace(entity, r"\D", "")
     return (F.when(entity.contains("@") | entity.rlike(f"^{ADDRESS}$"), F.lower(entity))
-            .when(F.length(digits) >= 9, F.right(digits, F.lit(10))).otherwise(F.regexp_replace(entity, r"\.", "")))
+            .when(entity.startswith("+1"), F.substr(digits, F.lit(2)))
+            .when(entity.startswith("+"), F.concat(F.lit("+"), digits))
+            .when(entity.rlike(r"^[A-Z]{2}\d{2}"), F.replace(entity, F.lit(" "), F.lit("")))
+            .when(digits != "", digits).otherwise(F.regexp_replace(entity, r"\.", "")))
 
 
 def noise(who: Column, key: str, draw: Column) -> Column:

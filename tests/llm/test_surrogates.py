@@ -25,3 +25,12 @@ def test_no_two_entities_share_a_surrogate(spark):
         spark.range(3000).selectExpr("id as doc_id", "concat(lpad(id, 3, '0'), '-11-', lpad(id, 4, '0')) as text").where("id < 1000"))
     texts = [r.text for r in replace_personal_data(docs, "k").collect()]
     assert len(texts) == len(set(texts)) == 4000
+
+
+def test_numbers_differ_in_any_digit(spark):
+    # Made-up numbers: each pair has its last ten digits in common.
+    pairs = ["4785 3805 9239 1139", "5111 2205 9239 1139", "DE12 5001 0517 5407 3249 31", "DE98 7002 0517 5407 3249 31",
+             "+86 138 1234 5678", "+86 238 1234 5678"]
+    docs = spark.createDataFrame(list(enumerate(pairs)), "doc_id int, text string")
+    ends = [r.text.replace(" ", "")[-10:] for r in replace_personal_data(docs, "k").orderBy("doc_id").collect()]
+    assert len(set(ends)) == len(pairs)
