@@ -43,7 +43,39 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                "neighboring rights to this software to the public domain worldwide"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                  "modify, publish, use, compile, sell, or distribute this software"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+                "software and accompanying documentation covered by this license"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
 ]
+#: The GNU licences have the same notices but for name and version.
+for _name, _kind, _version in [("GPL-3.0", "", "3"), ("GPL-2.0", "", "2"), ("LGPL-3.0", "Lesser ", "3"),
+                               ("LGPL-2.1", "Lesser ", "2.1"), ("AGPL-3.0", "Affero ", "3")]:
+    NOTICES += [
+        (_name, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                f"{_kind}General Public License as published by the Free Software Foundation, either version {_version} "
+                "of the License, or (at your option) any later version"),
+        (_name, f"under the terms of the GNU {_kind}General Public License version {_version} as published by the Free "
+                "Software Foundation")]
+    if _kind:
+        NOTICES.append((_name, f"licensed under the GNU {_kind}General Public License, version {_version}"))
 
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 

@@ -30,6 +30,25 @@ def test_notices_in_their_place():
     assert finder.find("The public has a license to use the general version under the bridge") == []
 
 
+def test_published_notices():
+    finder = NoticeFinder()
+    gnu = ("This {} is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}General "
+           "Public\n * License as published by the Free Software Foundation; either\n * version {} of the License, or "
+           "(at your option) any later version.\n")
+    for name, text in {
+        "GPL-3.0": gnu.format("program", "", "3"), "GPL-2.0": gnu.format("program", "", "2"),
+        "LGPL-2.1": gnu.format("library", "Lesser ", "2.1"), "LGPL-3.0": gnu.format("library", "Lesser ", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero ", "3"),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "EPL-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public "
+                   "License 2.0\nwhich is available at https://www.eclipse.org/legal/epl-2.0/",
+    }.items():
+        assert [found[0] for found in finder.find(f"/* {text} */")] == [name], text
+    lesser = "Licensed under the GNU Lesser General Public License, version 3"
+    assert [found[0] for found in finder.find(lesser)] == ["LGPL-3.0"]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "Released under the MIT License."), (3, "Released under the MIT License.")]
     found = spark.createDataFrame(rows, "doc_id int, text string").select("doc_id", license_notices().alias("n")).collect()
