@@ -178,6 +178,42 @@ def rewrite_table(df: DataFrame, name: str, writer=None) -> str:
     return fresh
 
 
+def insert_partitions(df: DataFrame, name: str, overwrite: bool = False) -> None:
+    """Write ``df`` to a partitioned table by column name. With ``overwrite``
+    the partitions that ``df`` has rows for are replaced and their old files
+    removed; others are not touched. ``df`` must not read the table."""
+    spark = df.sparkSession
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        df.select(*[quote_name(c) for c in spark.table(name).columns]).write.insertInto(name, overwrite=overwrite)
+    finally:
+        spark.conf.set(setting, before)
+    spark.catalog.refreshTable(name.replace("`", ""))
+
+
+def overwrite_partitions(df: DataFrame, name: str, column: str, values: list) -> None:
+    """Make ``df`` the content of the partitions of ``name`` where ``column`` is
+    one of ``values``. Their old files are removed from storage.
+
+    ``df`` may read the table: its rows are staged in a table of their own, which
+    is dropped at the end. A value without rows loses its partition.
+    """
+    spark = df.sparkSession
+    staged = f"{name.replace('`', '')}_staged_{uuid.uuid4().hex[:12]}"
+    save_table(df.repartition(F.col(quote_name(column))), staged)
+    try:
+        fresh = spark.table(staged)
+        left = {row[0] for row in fresh.select(quote_name(column)).distinct().collect()}  # at most the values given
+        insert_partitions(fresh, name, overwrite=True)
+        for value in set(values) - left:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({quote_name(column)} = {sql_literal(value)})")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {staged}")
+    spark.catalog.refreshTable(name.replace("`", ""))
+
+
 def merge_upsert(source: DataFrame, name: str, keys: list[str]) -> str:
     """Upsert ``source`` into ``name`` on ``keys``.
 
