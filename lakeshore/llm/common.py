@@ -29,6 +29,13 @@ def measured(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= BROADCAST_ROWS else small
 
 
+def small_batches(spark: SparkSession) -> None:
+    """From now on, send rows to Python in batches of at most 500 rows or 4 MB in
+    this session: for jobs that pass whole rows on beside their texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

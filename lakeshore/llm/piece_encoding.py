@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -40,6 +42,11 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 40
 
+#: What an encoder remembers, some 70 MB: the ids of words, kept as bytes, and
+#: whether two pieces may be neighbours.
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 100_000
+
 
 def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE)
@@ -71,8 +78,9 @@ class PieceEncoder:
             if len(piece) > 1 and self.merge(piece) == [piece]:
                 self.matches.add_word(piece, piece)
         self.matches.make_automaton()
-        self.compatible = lru_cache(REMEMBERED)(lambda left, right: self.merge(left + right) == [left, right])
-        self.word_ids = lru_cache(REMEMBERED)(self.encode_word)
+        self.compatible = lru_cache(REMEMBERED_PAIRS)(lambda left, right: self.merge(left + right) == [left, right])
+        self.known: dict[str, bytes] = {}
+        self.end = np.int32(self.processor.eos_id()).tobytes()
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text, by the definition of merging."""
@@ -110,15 +118,25 @@ class PieceEncoder:
                 found += [self.bytes[value] for value in reversed(piece.encode())]
         return tuple(reversed(found))
 
-    def encode(self, text: str | None) -> list[int]:
-        """All ids of a text and the end id."""
-        ids: list[int] = []
-        if text:
-            for word in WORD.findall(SPACE + text.replace(" ", SPACE)):
-                ids += self.word_ids(word) if len(word) <= LONGEST_REMEMBERED else self.encode_word(word)
-        ids.append(self.processor.eos_id())
+    def word_ids(self, word: str) -> bytes:
+        """The ids of a word as 32-bit numbers."""
+        ids = self.known.get(word)
+        if ids is None:
+            ids = array("i", self.encode_word(word)).tobytes()
+            if len(word) <= LONGEST_REMEMBERED:
+                if len(self.known) >= REMEMBERED_WORDS:
+                    self.known.clear()
+                self.known[word] = ids
         return ids
 
+    def encode_array(self, text: str | None) -> np.ndarray:
+        """All ids of a text and the end id."""
+        words = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return np.frombuffer(b"".join([*map(self.word_ids, words), self.end]), np.int32)
+
+    def encode(self, text: str | None) -> list[int]:
+        return self.encode_array(text).tolist()
+
     def decode(self, ids) -> str:
         return self.processor.decode([int(i) for i in ids])
 
@@ -135,7 +153,7 @@ def token_ids(model: bytes, text: str | Column = "text") -> Column:
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_of(model)
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode(text), np.int32) for text in texts], dtype=object)
+            yield pd.Series([encoder.encode_array(text) for text in texts], dtype=object)
 
     return encoded(F.col(text) if isinstance(text, str) else text)
 
@@ -157,12 +175,24 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.withColumn("token_ids", token_ids(model))
 
 
+def round_trip(model: bytes, text: str | Column = "text") -> Column:
+    """A struct of the number of a text's ids, the SHA-256 of the ids joined by
+    spaces, and that of the text that they decode to."""
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def tripped(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_of(model)
+        for texts in batches:
+            rows = []
+            for ids in map(encoder.encode, texts):
+                rows.append((len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                             sha256(encoder.processor.decode(ids).encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return tripped(F.col(text) if isinstance(text, str) else text)
+
+
 def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number of ids, and digests of the ids and of the text
     that they decode to."""
-    model = read_model(model_path())
-    encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
-        F.sha2(text_of_ids(model, "token_ids"), 256).alias("decoded_sha256"))
+    trips = read_table(spark, folder, "documents").select("doc_id", round_trip(read_model(model_path())).alias("trip"))
+    return trips.select("doc_id", "trip.*")
