@@ -13,28 +13,33 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.llm import decontamination, piece_encoding, quality_rules, secret_scan, simhash_dedup
-from lakeshore.llm.common import read_table
+from lakeshore.llm.common import read_table, small_batches
 from lakeshore.session import work_root
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return quality_rules.keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return simhash_dedup.keep_first(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    small_batches(spark)
     return secret_scan.redact_secrets(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their ids in `token_ids`."""
+    small_batches(spark)
     return piece_encoding.encode_documents(docs, piece_encoding.read_model(piece_encoding.model_path()))
 
 
