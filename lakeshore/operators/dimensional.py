@@ -193,42 +193,63 @@ class TableDecl:
 
 STAR_SCHEMA = [
     TableDecl("dim_date", "Calendar dimension, one row per day", [
-        ("date_key", "INT NOT NULL", "yyyymmdd"), ("calendar_date", "DATE NOT NULL", "the day"),
-        ("year", "INT", None), ("quarter", "INT", None), ("month", "INT", None),
-        ("month_name", "STRING", None), ("day_of_week", "STRING", None),
+        ("date_key", "INT NOT NULL", "yyyymmdd"),
+        ("calendar_date", "DATE NOT NULL", "the day"),
+        ("year", "INT", "calendar year"),
+        ("quarter", "INT", "quarter of the year, 1 to 4"),
+        ("month", "INT", "month of the year, 1 to 12"),
+        ("month_name", "STRING", "English name of the month"),
+        ("day_of_week", "STRING", "English name of the weekday"),
         ("is_weekend", "BOOLEAN", "Saturday or Sunday")], ["date_key"], []),
     TableDecl("dim_product", "Current products", [
-        ("product_key", "BIGINT NOT NULL", "product_id"), ("sku", "STRING NOT NULL", None),
-        ("product_name", "STRING", None), ("category", "STRING", None), ("brand", "STRING", None),
-        ("unit_cost", "DECIMAL(10,2)", None)], ["product_key"], []),
+        ("product_key", "BIGINT NOT NULL", "product_id"),
+        ("sku", "STRING NOT NULL", "stock keeping unit"),
+        ("product_name", "STRING", "name as given in the feed"),
+        ("category", "STRING", "product category"),
+        ("brand", "STRING", "brand name"),
+        ("unit_cost", "DECIMAL(10,2)", "purchase cost of one unit")], ["product_key"], []),
     TableDecl("dim_customer", "Current customers", [
-        ("customer_key", "BIGINT NOT NULL", "customer_id"), ("customer_name", "STRING", None),
-        ("segment", "STRING", None), ("region", "STRING", "continent"),
+        ("customer_key", "BIGINT NOT NULL", "customer_id"),
+        ("customer_name", "STRING", "first and last name"),
+        ("segment", "STRING", "marketing segment"),
+        ("region", "STRING", "continent"),
         ("signup_date", "DATE", "UTC date of the first change event")], ["customer_key"], []),
     TableDecl("dim_store", "Stores", [
-        ("store_key", "INT NOT NULL", "store_id"), ("store_name", "STRING", None),
-        ("region", "STRING", None), ("channel", "STRING", None)], ["store_key"], []),
+        ("store_key", "INT NOT NULL", "store_id"),
+        ("store_name", "STRING", "name of the store"),
+        ("region", "STRING", "sales region"),
+        ("channel", "STRING", "In-Store or Online")], ["store_key"], []),
     TableDecl("fact_sales", "Sales at order-line grain", [
-        ("line_id", "BIGINT NOT NULL", "transaction_id"), ("order_id", "BIGINT NOT NULL", None),
-        ("date_key", "INT NOT NULL", None), ("product_key", "BIGINT NOT NULL", None),
-        ("customer_key", "BIGINT NOT NULL", None), ("store_key", "INT NOT NULL", None),
-        ("quantity", "INT", None), ("unit_price", "DECIMAL(10,2)", None),
-        ("revenue", "DECIMAL(12,2)", None)], ["line_id"],
+        ("line_id", "BIGINT NOT NULL", "transaction_id"),
+        ("order_id", "BIGINT NOT NULL", "order that the line belongs to"),
+        ("date_key", "INT NOT NULL", "day of the order"),
+        ("product_key", "BIGINT NOT NULL", "product sold"),
+        ("customer_key", "BIGINT NOT NULL", "buyer"),
+        ("store_key", "INT NOT NULL", "selling store"),
+        ("quantity", "INT", "units sold"),
+        ("unit_price", "DECIMAL(10,2)", "revenue per unit"),
+        ("revenue", "DECIMAL(12,2)", "line amount before discount")], ["line_id"],
         [("date_key", "dim_date", "date_key"), ("product_key", "dim_product", "product_key"),
          ("customer_key", "dim_customer", "customer_key"), ("store_key", "dim_store", "store_key")]),
     TableDecl("fact_returns", "Returns matched to sales lines", [
-        ("return_id", "BIGINT NOT NULL", None), ("line_id", "BIGINT NOT NULL", None),
-        ("order_id", "BIGINT NOT NULL", None), ("date_key", "INT NOT NULL", "date of the sale"),
-        ("product_key", "BIGINT NOT NULL", None), ("customer_key", "BIGINT NOT NULL", None),
-        ("quantity", "INT", None), ("return_amount", "DECIMAL(12,2)", None),
-        ("return_reason", "STRING", None)], ["return_id"],
+        ("return_id", "BIGINT NOT NULL", "return request"),
+        ("line_id", "BIGINT NOT NULL", "sales line that is returned"),
+        ("order_id", "BIGINT NOT NULL", "order of that line"),
+        ("date_key", "INT NOT NULL", "date of the sale"),
+        ("product_key", "BIGINT NOT NULL", "product returned"),
+        ("customer_key", "BIGINT NOT NULL", "buyer"),
+        ("quantity", "INT", "units returned, at most those sold"),
+        ("return_amount", "DECIMAL(12,2)", "refund at the line's unit price"),
+        ("return_reason", "STRING", "reason as given")], ["return_id"],
         [("line_id", "fact_sales", "line_id"), ("date_key", "dim_date", "date_key"),
          ("product_key", "dim_product", "product_key"),
          ("customer_key", "dim_customer", "customer_key")]),
     TableDecl("fact_inventory", "Month-start stock counts", [
-        ("snapshot_date_key", "INT NOT NULL", None), ("product_key", "BIGINT NOT NULL", None),
-        ("store_key", "INT NOT NULL", None), ("stock_on_hand", "INT", None),
-        ("stock_received", "INT", None)], ["snapshot_date_key", "product_key", "store_key"],
+        ("snapshot_date_key", "INT NOT NULL", "month start of the count"),
+        ("product_key", "BIGINT NOT NULL", "product counted"),
+        ("store_key", "INT NOT NULL", "store that stocks it"),
+        ("stock_on_hand", "INT", "units counted"),
+        ("stock_received", "INT", "units received since the last count")], ["snapshot_date_key", "product_key", "store_key"],
         [("snapshot_date_key", "dim_date", "date_key"), ("product_key", "dim_product", "product_key"),
          ("store_key", "dim_store", "store_key")]),
 ]

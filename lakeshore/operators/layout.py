@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.lake import quote_name
-from lakeshore.operators.tables import rewrite_table, save_table
+from lakeshore.operators.tables import cluster_keys, rewrite_table, save_table
 
 # Z-order: each column is cut into 2^ZORDER_BITS equal-rank buckets.
 ZORDER_BITS = 8
@@ -42,27 +42,31 @@ def file_count(spark: SparkSession, table: str, files: int | None,
 def compact_files(spark: SparkSession, table: str, target_files: int | None = None,
                   target_file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Rewrite as at most ``target_files`` files (default: one per
-    ``target_file_bytes`` of data), same rows and types."""
-    n = file_count(spark, table, target_files, target_file_bytes)
-    return rewrite_table(spark.table(table).repartition(n), table)
-
+    ``target_file_bytes`` of data), same rows and types.
 
-def _range_writer(key: Column, files: int):
-    def write(df: DataFrame, path: str) -> None:
-        (df.repartitionByRange(int(files), key).sortWithinPartitions(key)
-         .write.option("maxRecordsPerFile", 0).mode("errorifexists").parquet(path))
-    return write
+    The scan packs small files into partitions by their size, and each task
+    writes one or more of these as one file. So nothing is shuffled.
+    """
+    n = file_count(spark, table, target_files, target_file_bytes)
+    return rewrite_table(spark.table(table).coalesce(n), table)
 
 
 def cluster_layout(spark: SparkSession, table: str, column: str, files: int | None = None,
                    target_file_bytes: int = TARGET_FILE_BYTES) -> str:
     """Range-partition by ``column`` and sort inside each file.
 
-    Equal values never straddle two files and NULLs (sorted first) sit
-    together, so file [min, max] ranges overlap in at most a shared bound.
+    Files have about the same size, however frequent a value is: it may span
+    several files, so file [min, max] ranges overlap in at most a shared bound.
+    NULLs (sorted first) sit together in one file.
     """
     n = file_count(spark, table, files, target_file_bytes)
-    return rewrite_table(spark.table(table), table, _range_writer(F.col(quote_name(column)), n))
+
+    def write(df: DataFrame, path: str) -> None:
+        keys = cluster_keys(df, column, F.monotonically_increasing_id())  # a row's place in its file
+        (df.repartitionByRange(int(n), *keys).sortWithinPartitions(quote_name(column))
+         .write.option("maxRecordsPerFile", 0).mode("errorifexists").parquet(path))
+
+    return rewrite_table(spark.table(table), table, write)
 
 
 def rank_buckets(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) -> dict[str, list]:

@@ -312,15 +312,31 @@ def create_view(spark: SparkSession, name: str, query: DataFrame | str,
     return name
 
 
+def cluster_keys(df: DataFrame, column: str, *places) -> list:
+    """Keys of a range shuffle that clusters ``df`` by ``column``. A frequent value
+    may span several partitions, by the rows' hash and ``places``; NULLs stay in
+    one. ``places`` must be the same when a task is repeated."""
+    key = F.col(quote_name(column))
+    return [key, F.when(key.isNotNull(), F.xxhash64(*[F.col(quote_name(c)) for c in df.columns], *places))]
+
+
 def refresh_materialized_view(df: DataFrame, name: str, comment: str | None = None,
-                              cluster_by: str | None = None, files: int = 8) -> str:
+                              cluster_by: str | None = None, files: int | None = None) -> str:
     """Store a query's result as a table, recomputed in full on each refresh;
-    optionally clustered by one column (range-partitioned, sorted files)."""
-    spark = df.sparkSession
+    optionally clustered by one column (range-partitioned, sorted files). Without
+    ``files``, their number follows from the amount of data."""
     if cluster_by:
-        key = F.col(quote_name(cluster_by))
-        df = df.repartitionByRange(int(files), key).sortWithinPartitions(key)
+        keys = cluster_keys(df, cluster_by)
+        df = df.repartitionByRange(*([files] if files else []), *keys).sortWithinPartitions(quote_name(cluster_by))
     save_table(df, name, "overwrite")
+    describe(df.sparkSession, name, comment)
+    return name
+
+
+def describe(spark: SparkSession, name: str, comment: str | None = None, properties: dict[str, str] | None = None) -> None:
+    """Set a table's comment and properties."""
     if comment:
         spark.sql(f"COMMENT ON TABLE {name} IS {sql_string(comment)}")
-    return name
+    if properties:
+        pairs = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
