@@ -138,21 +138,22 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_fingerprints(sales: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Per file: row count and two order-free 64-bit hash sums of its rows.
+    """Per file: number of distinct rows and two 64-bit sums of their hashes.
 
-    Equal multisets of rows give equal fingerprints; a NULL mask is hashed
+    Equal sets of rows give equal fingerprints; a NULL mask is hashed
     with the values so that NULLs in different columns never look alike.
     """
     cols = [F.col(c) for c in SALES_COLUMNS]
     nulls = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    h1 = F.xxhash64(F.lit(17), nulls, *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(91), nulls, *cols).cast("decimal(38,0)")
-    return sales.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
+    rows = sales.select(file_col, F.xxhash64(F.lit(17), nulls, *cols).alias("_h1"),
+                        F.xxhash64(F.lit(91), nulls, *cols).alias("_h2")).distinct()
+    return rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"),
+                                      *[F.sum(F.col(h).cast("decimal(38,0)")).alias(h) for h in ("_h1", "_h2")])
 
 
 def duplicate_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of landing files with equal multisets of data rows.
+    """Pairs of landing files with equal sets of data rows, however often a row
+    repeats in either.
 
     Files are reduced to one fingerprint row each, then matched by an equi
     join on the fingerprint; only the per-file rows cross the shuffle.
@@ -322,21 +323,20 @@ FROM s GROUP BY 1
 """
 
 DUPLICATE_FILES_SQL = f"""
-WITH r AS (SELECT source_file, {SALES_DATA_COLUMNS_SQL}, count(*) AS c FROM sales_feed GROUP BY ALL),
-f AS (SELECT source_file, sum(c) AS n, count(*) AS d FROM r GROUP BY 1),
-pairs AS (SELECT a.source_file AS file_a, b.source_file AS file_b, a.n, a.d
-          FROM f a JOIN f b ON a.n = b.n AND a.d = b.d AND a.source_file < b.source_file),
+WITH r AS (SELECT DISTINCT source_file, {SALES_DATA_COLUMNS_SQL} FROM sales_feed),
+f AS (SELECT source_file, count(*) AS n FROM r GROUP BY 1),
+pairs AS (SELECT a.source_file AS file_a, b.source_file AS file_b, a.n
+          FROM f a JOIN f b ON a.n = b.n AND a.source_file < b.source_file),
 matched AS (
-  SELECT p.file_a, p.file_b, p.n, p.d, count(*) AS m
+  SELECT p.file_a, p.file_b, p.n, count(*) AS m
   FROM pairs p JOIN r ra ON ra.source_file = p.file_a JOIN r rb ON rb.source_file = p.file_b
    AND ra.order_id IS NOT DISTINCT FROM rb.order_id AND ra.customer_id IS NOT DISTINCT FROM rb.customer_id
    AND ra.transaction_id IS NOT DISTINCT FROM rb.transaction_id AND ra.product_id IS NOT DISTINCT FROM rb.product_id
    AND ra.store_id IS NOT DISTINCT FROM rb.store_id AND ra.quantity IS NOT DISTINCT FROM rb.quantity
    AND ra.discount_amount IS NOT DISTINCT FROM rb.discount_amount
    AND ra.total_amount IS NOT DISTINCT FROM rb.total_amount AND ra.order_date IS NOT DISTINCT FROM rb.order_date
-   AND ra.c = rb.c
-  GROUP BY 1, 2, 3, 4)
-SELECT file_a, file_b, CAST(n AS BIGINT) AS rows FROM matched WHERE m = d
+  GROUP BY 1, 2, 3)
+SELECT file_a, file_b, CAST(n AS BIGINT) AS rows FROM matched WHERE m = n
 """
 
 SALES_RESCUED_SQL = f"""

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.dates import parse_iso_date
+from lakeshore.functions.dates import date_from_key, parse_iso_date
 from lakeshore.lake import Lake
 from lakeshore.operators import dimensional as dim
 from lakeshore.operators.quality import (QualityError, foreign_key_violations,
@@ -57,6 +57,12 @@ def dim_date_of(spark: SparkSession, folder: str) -> DataFrame:
     return dim.date_dimension_covering(dates, "d")
 
 
+def calendar_of(fact_sales: DataFrame, fact_inventory: DataFrame) -> DataFrame:
+    """Every day from the first to the last that the two facts refer to."""
+    keys = fact_sales.select("date_key").unionAll(fact_inventory.select("snapshot_date_key"))
+    return dim.date_dimension_covering(keys.select(date_from_key("date_key").alias("d")), "d")
+
+
 def fact_returns_of(spark: SparkSession, folder: str, fact: DataFrame | None = None) -> DataFrame:
     fact = fact if fact is not None else fact_sales_of(spark, folder)
     return dim.returns_fact(feed(spark, folder, "return_requests"), fact)
@@ -94,6 +100,11 @@ def _load_one(spark: SparkSession, table: str, df: DataFrame, check_pk: bool = F
     return spark.table(name)
 
 
+def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """dim_date over the whole time that the sales and inventory facts cover."""
+    return _load_one(spark, "dim_date", calendar_of(fact_sales_of(spark, folder), fact_inventory_of(spark, folder)))
+
+
 def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """dim_product from the current products, loaded by typed overwrite."""
     return _load_one(spark, "dim_product", dim_product_of(spark, folder))
@@ -157,14 +168,13 @@ def key_report(lake: Lake) -> DataFrame:
 def build_star_schema(lake: Lake, folder: str) -> DataFrame:
     """Declare and load the seven tables, then report their key checks."""
     spark = lake.spark
-    fact = fact_sales_of(spark, folder)
-    load(lake, "dim_date", dim_date_of(spark, folder))
     load(lake, "dim_product", dim_product_of(spark, folder))
     load(lake, "dim_customer", dim_customer_of(spark, folder))
     load(lake, "dim_store", dim_store_of(spark, folder), check_primary_key=True)
-    sales_name, _ = load(lake, "fact_sales", fact)
+    sales_name, _ = load(lake, "fact_sales", fact_sales_of(spark, folder))
     load(lake, "fact_returns", fact_returns_of(spark, folder, spark.table(sales_name)))
-    load(lake, "fact_inventory", fact_inventory_of(spark, folder))
+    inventory_name, _ = load(lake, "fact_inventory", fact_inventory_of(spark, folder))
+    load(lake, "dim_date", calendar_of(spark.table(sales_name), spark.table(inventory_name)))
     return key_report(lake)
 
 
@@ -301,6 +311,14 @@ FROM pairs p CROSS JOIN months
 LEFT JOIN latest l ON l.snapshot_date = months.month AND l.product_id = p.product_id AND l.store_id = p.store_id
 """
 
+DATE_DIMENSION_SQL = _with(f"""
+, keys AS (SELECT date_key FROM fact_sales UNION ALL SELECT snapshot_date_key FROM ({INVENTORY_FACT_SQL})),
+ends AS (SELECT strptime(min(date_key)::VARCHAR, '%Y%m%d') AS lo, strptime(max(date_key)::VARCHAR, '%Y%m%d') AS hi FROM keys),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM ends)
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS calendar_date, year(d), quarter(d), month(d),
+       strftime(d, '%B'), strftime(d, '%A'), isodow(d) >= 6 FROM days
+""").replace("\n\n, keys AS", ",\nkeys AS")
+
 STAR_JOIN_SQL = _with("""
 SELECT f.line_id, f.d AS calendar_date, year(f.d) AS year, month(f.d) AS month, p.product_name, p.category,
        p.brand, c.customer_name, c.segment, s.store_name, s.channel, f.quantity, f.revenue

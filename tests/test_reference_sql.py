@@ -47,6 +47,7 @@ CUSTOMER_CASES = [
     (customers.customers_csv_export, customers.CUSTOMERS_CSV_EXPORT_SQL),
     (customers.export_append_japan, customers.EXPORT_APPEND_CHECKED_SQL),
     (customers.customers_sheet_export, customers.CUSTOMERS_SHEET_EXPORT_SQL),
+    (star.date_dimension, star.DATE_DIMENSION_SQL),
     (star.product_dimension, star.PRODUCT_DIMENSION_SQL),
     (star.customer_dimension, star.CUSTOMER_DIMENSION_SQL),
     (star.sales_fact, star.SALES_FACT_SQL),

@@ -2,7 +2,8 @@
 
 import os
 
-from lakeshore.plans import quarantine, restatement
+from lakeshore.plans import quarantine, restatement, sales
+from lakeshore.plans.gold import product_insights
 from lakeshore.sources.schemas import SALES_SCHEMA
 from tests.conftest import compare_with_sql
 
@@ -85,3 +86,23 @@ def test_restatement_matches_its_sql(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     compare_with_sql(restatement.monthly_revenue_restatement(spark, folder), folder,
                      restatement.MONTHLY_REVENUE_RESTATEMENT_SQL)
+
+
+def test_copies_of_files_by_their_distinct_rows(spark, tmp_path):
+    rows = [line(1, file="a"), line(1, file="a"), line(2, file="a"), line(2, file="b"), line(1, file="b"),
+            line(1, file="part"), line(2, date="", file="c"), line(1, file="c"), line(2, date=None, file="d"), line(1, file="d")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "sales_feed.parquet"))
+    assert [tuple(r) for r in sales.duplicate_file_report(spark, str(tmp_path)).collect()] == [("a", "b", 2)]
+
+
+def test_average_is_rounded_once(spark):
+    # 2,469 cents over two lines are 12.345 a line; 24,689,999 over 20,000 are 12.3449995.
+    products = spark.createDataFrame([(1, "c", "half"), (2, "c", "below"), (3, "c", "none"), (4, "c", "refund")],
+                                     "product_id long, product_category string, product_name string")
+    rows = "product_id long, order_id long, quantity int, total_amount double, discount_amount double, order_date string"
+    lines = spark.createDataFrame([(1, 1, 1, 12.34, 0.0, "x"), (1, 1, 1, 12.35, 0.0, "x"), (3, 1, 1, None, None, None),
+                                   (4, 1, 1, -0.01, 0.0, "x"), (4, 1, 1, 0.0, 0.0, "x"), (2, 1, 1, 246899.99 - 19999.0, 0.0, "x")], rows)
+    many = spark.range(19_999).selectExpr("2L AS product_id", "1L AS order_id", "1 AS quantity", "1D AS total_amount",
+                                          "0D AS discount_amount", "'x' AS order_date")
+    found = {r.product_name: r.avg_order_value for r in product_insights(lines.unionByName(many), products).collect()}
+    assert found == {"half": 12.35, "below": 12.34, "none": None, "refund": -0.01}
