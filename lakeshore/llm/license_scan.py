@@ -4,7 +4,10 @@ Where several of a notice's telling words stand in the right places, the text
 there is aligned with the notice: words that occur once in both are anchors,
 the longest run of anchors in the same order is kept, and the gaps between them
 are aligned in the same way. The share of the notice's words that are aligned
-is its coverage; from `coverage` on it counts.
+is its coverage; from `coverage` on it counts. Related licences differ in a word
+or a number only, so those words must all be there, and no other one among them.
+
+`BSD` is a BSD notice whose clauses do not follow or are changed.
 
 Odd input: NULL and empty texts hold no notice. Of notices that overlap the one
 with more aligned words stays, then the first by name. Repeated rows are each
@@ -37,15 +40,14 @@ NOTICES = [
             "associated documentation files"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+    ("Apache-1.1", "The Apache Software License, Version 1.1"),
+    ("MIT", "The MIT License (MIT)"),
+    ("GPL-1.0", "licensed under the GNU General Public License, version 1"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and "
                 "neighboring rights to this software to the public domain worldwide"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -77,6 +79,33 @@ for _name, _kind, _version in [("GPL-3.0", "", "3"), ("GPL-2.0", "", "2"), ("LGP
     if _kind:
         NOTICES.append((_name, f"licensed under the GNU {_kind}General Public License, version {_version}"))
 
+#: So have the BSD and Creative Commons licences.
+_CONDITIONS = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+               "that the following conditions are met: Redistributions of source code must retain the above copyright "
+               "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
+               "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+               "documentation and/or other materials provided with the distribution. ")
+_ENDORSEMENT = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                "promote products derived from this software without specific prior written permission. ")
+NOTICES += [("BSD-2-Clause", _CONDITIONS), ("BSD-3-Clause", _CONDITIONS + _ENDORSEMENT)]
+for _name in ("BSD-2-Clause", "BSD-3-Clause"):
+    _title = _name.replace("BSD-", "BSD ")
+    NOTICES += [(_name, f"{_verb} under the {_title} License") for _verb in ("Released", "Licensed")]
+for _short, _kind in [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                      ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                      ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _reach in (("4.0", "International"), ("3.0", "Unported")):
+        NOTICES += [
+            (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}"),
+            (f"CC-{_short}-{_version}", f"licensed under a Creative Commons {_kind} {_version} {_reach} License")]
+#: Source files may name their licence in one line.
+NOTICES += [(_name, f"SPDX-License-Identifier: {_name}{_end}") for _name in dict.fromkeys(name for name, _ in NOTICES)
+            for _end in (("", "-only", "-or-later") if "GPL" in _name else ("",)) if _name != "BSD"]
+
+#: Words that tell related licences apart, beside numbers.
+DECIDING = frozenset("affero apache bsd eclipse gnu isc lesser mit mozilla zlib".split())
+DECIDING_FORM = re.compile(r"v?\d+(\.\d+)*|\d-clause|by(-\w+)*|attribution(-\w+)*")
+
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
@@ -84,6 +113,20 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text.lower()) if text else []
 
 
+def decides(word: str) -> bool:
+    return word in DECIDING or DECIDING_FORM.fullmatch(word) is not None
+
+
+def same_licence(words: list[str], notice: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Are the deciding words of a notice all aligned, with no other licence's
+    name between them? Notices without such words may hold any, as an owner's name."""
+    if sum(decides(notice[at]) for _, at in pairs) < sum(map(decides, notice)):
+        return False
+    aligned = {at for at, _ in pairs}
+    return not any(word in DECIDING for at, word in enumerate(words[pairs[0][0]:pairs[-1][0]], pairs[0][0])
+                   if at not in aligned) or not any(map(decides, notice))
+
+
 def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by the first number, whose second rises."""
     tops: list[int] = []
@@ -151,8 +194,9 @@ class NoticeFinder:
             name, notice = self.notices[number]
             slack = len(notice) // 4
             first = max(0, start - slack)
-            pairs = align(words[first:start + len(notice) + slack], notice)
-            if len(pairs) >= self.coverage * len(notice):
+            part = words[first:start + len(notice) + slack]
+            pairs = align(part, notice)
+            if len(pairs) >= self.coverage * len(notice) and same_licence(part, notice, pairs):
                 found.append((-len(pairs), -len(pairs) / len(notice), name, first + pairs[0][0], first + pairs[-1][0] + 1))
         taken: set[int] = set()
         kept = []

@@ -49,6 +49,24 @@ def test_published_notices():
     assert [found[0] for found in finder.find(lesser)] == ["LGPL-3.0"]
 
 
+def test_related_licences_are_told_apart():
+    finder = NoticeFinder()
+    conditions = next(text for name, text in NOTICES if name == "BSD-2-Clause")
+    for text, name in {
+        "Released under the BSD 3-Clause License": "BSD-3-Clause", "Released under the BSD 2-Clause License": "BSD-2-Clause",
+        "Apache License, Version 1.1": None, "Licensed under the Apache License, Version 1.1": "Apache-1.1",
+        "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        **{f"Licensed under the GNU General Public License, version {n}": f"GPL-{n}.0" for n in (1, 2, 3)},
+        "Licensed under CC BY 3.0": "CC-BY-3.0", "Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under CC BY 2.0": None,
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "The MIT License (MIT)\n\nCopyright (c) 2020": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "// SPDX-License-Identifier: MIT": "MIT",
+        "Released under the Foo License": None, conditions: "BSD-2-Clause",
+        f"{conditions} Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.": "BSD-3-Clause",
+    }.items():
+        assert [found[0] for found in finder.find(text)] == ([name] if name else []), text
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "Released under the MIT License."), (3, "Released under the MIT License.")]
     found = spark.createDataFrame(rows, "doc_id int, text string").select("doc_id", license_notices().alias("n")).collect()
