@@ -32,3 +32,27 @@ def test_parts_of_articles_stay(spark):
     texts = {r.page_id: r.text for r in extract_text(pages).collect()}
     assert all(("Same table" in texts[i]) == ("Same table" in html) for i, html in rows)
     assert all("A body under" in texts[i] for i, _ in rows if i >= 1000)
+
+
+def test_wrappers_do_not_hide_the_article():
+    text = "An article that is long enough to be the body of a page, and that no wrapper around it may hide. " * 2
+    whole = text.strip()
+    assert Page(f"<head><title>T</title><body><p>{text}</p>").main_text() == whole
+    assert Page(f"<head><title>T</title><p>{text}</p>").main_text() == whole
+    assert Page(f'<div class="layout no-sidebar"><article><p>{text}</p></article></div>').main_text() == whole
+    assert Page(f'<div class="sidebar"><article><p>{text}</p></article></div>').main_text() == whole
+    assert Page(f'<article class="post related-topic"><p>{text}</p></article>').main_text() == whole
+    assert Page(f"<form><div><p>{text}</p><input><button>Go</button></div></form>").main_text() == whole
+    assert Page(f"<form><article><p>{text}</p></article></form>").main_text() == whole
+    assert Page("<p>Hello <script>var a</script>world<span class='ad'><div>Buy</div></span>!</p>").main_text() == "Hello world!"
+
+
+def test_forms_comments_and_asides_stay_out():
+    text = "The body of the page. " * 9
+    comments = f'<section id="comments"><article class="comment-body"><p>{text * 3}</p></article></section>'
+    assert Page(f"<div><p>{text}</p></div>{comments}").main_text() == text.strip()
+    assert Page(f"<p>{text}</p><div id='comments'><article>Nice!</article></div>").main_text() == text.strip()
+    assert Page(f"<article><p>{text}</p></article><div class='related-posts'><article>Other</article></div>"
+                f"<form><p>Your name, please</p></form>").main_text() == text.strip()
+    assert Page("<form><label>Name</label><input></form>").main_text() == ""
+    assert Page(f"<p>{text}</p><form><p>{text}</p></form><div class='siteFooter'>(c)</div>").main_text() == text.strip()
