@@ -17,7 +17,9 @@ The benchmark is a stated query set: it is sent to the executors in blocks of
 
 Odd input: NULL, empty and short texts have no leaks; NULL items and items of
 fewer than `shingle` words are no evidence and match nothing. A text shorter
-than an item is compared as one window. Repeated rows are each reported.
+than an item is compared as one window. Repeated rows are each reported. All
+texts of an item id that repeats are compared; the id is reported once a block.
+Of windows that are equally similar to an item, the first found is reported.
 """
 
 from __future__ import annotations
@@ -90,7 +92,8 @@ class BenchmarkIndex:
                  radius: int = RADIUS):
         self.shingle, self.similarity, self.radius = shingle, similarity, radius
         self.numbers = _Numbers()
-        self.bags: dict = {}
+        self.keys: list = []
+        self.bags: list[Counter] = []
         by_length: dict[int, list] = defaultdict(list)
         lengths: dict[tuple, set[int]] = defaultdict(set)
         for key, text in items:
@@ -100,35 +103,36 @@ class BenchmarkIndex:
             for word in words:
                 self.numbers.setdefault(word, len(self.numbers) + 1)
             grams = self._grams(words)
-            self.bags[key] = Counter(grams)
+            self.keys.append(key)
+            self.bags.append(Counter(grams))
             for gram in grams:
                 lengths[gram].add(len(words))
-            by_length[len(words)].append((key, window_prints(shingle_hashes(word_hashes(words), shingle),
-                                                             len(grams))[0]))
+            by_length[len(words)].append((len(self.bags) - 1, window_prints(shingle_hashes(word_hashes(words), shingle),
+                                                                            len(grams))[0]))
         self.lengths = dict(lengths)
-        self.by_length = {n: self._blocks([key for key, _ in own], np.array([p for _, p in own], np.uint64))
+        self.by_length = {n: self._blocks([item for item, _ in own], np.array([p for _, p in own], np.uint64))
                           for n, own in by_length.items()}
 
     def _grams(self, words: list[str]) -> list[tuple]:
         return list(zip(*(words[i:] for i in range(self.shingle))))
 
-    def _blocks(self, keys: list, prints: np.ndarray) -> tuple:
+    def _blocks(self, numbers: list[int], prints: np.ndarray) -> tuple:
         """near[b, v, i]: byte b of item i's fingerprint is close enough to v."""
         own = prints.astype("<u8").view(np.uint8).reshape(-1, 8)
         values = np.arange(256, dtype=np.uint8)
         near = np.bitwise_count(own.T[:, None, :] ^ values[None, :, None]) <= self.radius // 8
-        return keys, prints, near
+        return numbers, prints, near
 
     def _candidates(self, length: int, prints: np.ndarray) -> Iterator[tuple]:
         """(item, window) pairs within the radius."""
-        keys, items, near = self.by_length[length]
+        numbers, items, near = self.by_length[length]
         own = prints.astype("<u8").view(np.uint8).reshape(-1, 8)
         found = near[0, own[:, 0]]
         for block in range(1, 8):
             found = found | near[block, own[:, block]]
         window, item = np.nonzero(found)
         close = np.bitwise_count(prints[window] ^ items[item]) <= self.radius
-        return zip([keys[i] for i in item[close]], window[close].tolist())
+        return zip([numbers[i] for i in item[close]], window[close].tolist())
 
     def leaks(self, text: str | None) -> list[tuple]:
         """(item, similarity, first word, words) of the best window per item found."""
@@ -152,8 +156,9 @@ class BenchmarkIndex:
                 for item, at in self._candidates(length, prints):
                     shared = (self.bags[item] & Counter(grams[at:at + size - width + 1])).total()
                     alike = shared / (self.bags[item].total() + size - width + 1 - shared)
-                    if alike >= self.similarity and alike > best.get(item, (0,))[0]:
-                        best[item] = (alike, first + at, size)
+                    key = self.keys[item]
+                    if alike >= self.similarity and alike > best.get(key, (0,))[0]:
+                        best[key] = (alike, first + at, size)
         return [(item, *found) for item, found in sorted(best.items())]
 
 

@@ -186,8 +186,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns. Texts are read twice, to
-    fit and to judge, and never shuffled."""
-    scored = docs.withColumn("measures", text_measures())
-    cutoffs = fit_cutoffs(scored.select("doc_id", "lang", "measures"), labels)
-    return judge(scored, cutoffs).where("kept").select(*docs.columns)
+    """The documents that pass, with their columns, whatever those are named.
+    Texts are read twice, to fit and to judge, and never shuffled."""
+    measures = text_measures().alias("measures")
+    cutoffs = fit_cutoffs(docs.select("doc_id", "lang", measures), labels)
+    scored = docs.select(F.struct("*").alias("document"), "lang", measures)
+    return judge(scored, cutoffs).where("kept").select("document.*")

@@ -192,7 +192,17 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group, that with the smallest id. A document
-    without an id stays, since no other can be told to stand for it."""
-    others = group_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(measured(others), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group, that with the smallest id. Documents are told
+    apart by id and text, so an id with several texts loses only the copies among
+    them; of rows equal in both, one stays. A document without an id stays only
+    where no copy has one."""
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"),
+                   F.xxhash64("text").alias("text")).alias("own")
+    groups = cut(group_near_duplicates(docs.select(own, "text"), key="own"))
+    others = groups.where("own <> component_id").select("own").distinct()
+    kept = docs.select(own, F.struct("*").alias("row")).join(measured(others), "own", "left_anti")
+    repeated = cut(groups.where("own = component_id").groupBy("own").count().where("count > 1").select("own"))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "own", "left_semi").groupBy("own").agg(F.first("row").alias("row"))
+        kept = kept.join(repeated, "own", "left_anti").unionByName(once)
+    return kept.select("row.*")

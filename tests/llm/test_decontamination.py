@@ -53,6 +53,12 @@ def test_case_and_punctuation_do_not_hide_a_leak():
     assert index.leaks("The planets are close to the sun and that is why it is so.") == []
 
 
+def test_all_texts_of_a_repeated_item_id_are_compared():
+    first, second = "one two three four five six seven", "red green blue white black grey pink"
+    index = clean.BenchmarkIndex([(1, first), (1, second)])
+    assert [leak[0] for leak in index.leaks(first)] == [leak[0] for leak in index.leaks(second)] == [1]
+
+
 def test_blocks_and_odd_rows(spark):
     items, texts = made_up(9)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(900, None), (901, ""), (None, texts[0])],

@@ -78,6 +78,7 @@ def test_odd_rows(spark):
                                  (9004, " ".join(map(str, range(50))), "xx", "s", 0)] * 2, DOCS)
     result = rules.keep_good(docs.unionByName(odd).withColumn("kept", docs.lang), labels)
     assert result.columns == docs.columns + ["kept"]
+    assert {r.kept for r in result.collect()} == {"en", "xx", None}
     kept = [r.doc_id for r in result.collect() if r.doc_id is None or r.doc_id > 9000]
     assert sorted(kept, key=str) == [9004, 9004, None, None]
     assert rules.keep_good(docs.limit(0), labels.limit(0)).count() == 0

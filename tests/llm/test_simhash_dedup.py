@@ -93,10 +93,18 @@ def test_missing_ids_and_empty_table(spark):
                                  "doc_id long, text string")
     got = sorted(((r.doc_id, r.component_id) for r in near.group_near_duplicates(docs).collect()), key=str)
     assert got == [(7, 7), (7, 7), (None, 7), (None, None)]
-    assert near.keep_first(docs).count() == 4
+    assert sorted(near.keep_first(docs).collect(), key=str) == [(7, "a b c d e"), (None, "z")]
     assert near.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_an_id_with_several_texts_loses_only_copies(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", 1), (2, "a b c d e", 2), (2, "one two three four", 3),
+                                  (3, "one two three four", 4)], "doc_id long, text string, document int")
+    kept = near.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(kept.collect()) == [(1, "a b c d e", 1), (2, "one two three four", 3)]
+
+
 def test_components_of_paths_and_rings(spark):
     rng = random.Random(8)
     path = list(range(200))
