@@ -10,6 +10,7 @@ caller chooses the groups and can read the base table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -47,16 +48,20 @@ class ColumnPolicy:
     hide_from: str | None = None
     otherwise: str | None = None
 
-    def sql(self) -> str:
+    def shown(self, is_member: Callable[[str], str] = member) -> str:
+        """The SQL expression of what the reader gets."""
         c = quote_name(self.column)
         hidden = f"'{REDACTED}'"
         if self.show_to is not None:
             alt = self.otherwise.format(col=c) if self.otherwise else hidden
-            return f"CASE WHEN {member(self.show_to)} THEN {c} ELSE {alt} END AS {c}"
+            return f"CASE WHEN {is_member(self.show_to)} THEN {c} ELSE {alt} END"
         if self.hide_from is not None:
-            return f"CASE WHEN {member(self.hide_from)} THEN {hidden} ELSE {c} END AS {c}"
+            return f"CASE WHEN {is_member(self.hide_from)} THEN {hidden} ELSE {c} END"
         return c
 
+    def sql(self) -> str:
+        return f"{self.shown()} AS {quote_name(self.column)}"
+
 
 @dataclass(frozen=True)
 class RowPolicy:
@@ -65,8 +70,8 @@ class RowPolicy:
     rules: list = field(default_factory=list)  # (group, SQL predicate)
     default: bool = True
 
-    def sql(self) -> str:
-        whens = " ".join(f"WHEN {member(g)} THEN {p}" for g, p in self.rules)
+    def sql(self, is_member: Callable[[str], str] = member) -> str:
+        whens = " ".join(f"WHEN {is_member(g)} THEN {p}" for g, p in self.rules)
         return f"CASE {whens} ELSE {'TRUE' if self.default else 'FALSE'} END" if whens else \
             ("TRUE" if self.default else "FALSE")
 
