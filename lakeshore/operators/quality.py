@@ -15,7 +15,11 @@ from lakeshore.lake import quote_name
 
 
 class QualityError(RuntimeError):
-    """A load was stopped by a failing check."""
+    """A load was stopped by a failing check. ``report`` holds what it found."""
+
+    def __init__(self, message: str, report: DataFrame | None = None):
+        super().__init__(message)
+        self.report = report
 
 
 def expect_or_drop(df: DataFrame, name: str, predicate: Column | str) -> tuple[DataFrame, Observation]:
@@ -43,13 +47,15 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Report NULL counts, then stop the load when any count is above zero."""
+    """The NULL counts of the columns, as a table of one row each. Stops the
+    load when any count is above zero; the error carries the counts."""
     counts = null_counts(df, columns)
     rows = counts.collect()  # one row per checked column
+    report = df.sparkSession.createDataFrame(rows, counts.schema)
     bad = {r["column_name"]: r["null_count"] for r in rows if r["null_count"]}
     if bad:
-        raise QualityError(f"NOT NULL violated: {bad}")
-    return counts
+        raise QualityError(f"NOT NULL violated: {bad}", report)
+    return report
 
 
 def primary_key_violations(df: DataFrame, keys: list[str]) -> DataFrame:

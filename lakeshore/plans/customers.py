@@ -17,6 +17,7 @@ from lakeshore.operators.export import (export_append_checked, export_csv, expor
                                         read_export_csv)
 from lakeshore.operators.policies import customer_views
 from lakeshore.operators.tables import save_table
+from lakeshore.plans.change_state import apply_customer_changes, apply_in_arrivals
 from lakeshore.plans.feeds import current_customers, customer_history, feed
 from lakeshore.sources.schemas import CUSTOMER_ATTRIBUTES
 
@@ -29,8 +30,10 @@ def _customer_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-delete event as a version valid until the next event."""
-    return customer_history(_customer_feed(spark, folder))
+    """Every non-delete event as a version valid until the next event. The silver
+    history is brought up to date arrival by arrival."""
+    lake = Lake.open(spark, "dev", isolated=True)
+    return apply_in_arrivals(lake, _customer_feed(spark, folder), apply_customer_changes)
 
 
 def customers_current_from_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore.lake import Lake
 from lakeshore.operators.changes import is_delete
 from lakeshore.operators.tables import merge_upsert, save_table
+from lakeshore.plans.change_state import apply_in_arrivals, apply_product_changes
 from lakeshore.plans.feeds import current_products, feed
 
 # Files landed from this time on are the "new" changes merged into the master.
@@ -15,8 +16,10 @@ MERGE_CUTOFF = "2026-01-01 00:00:00"
 
 
 def products_scd1(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's latest state by seqNum; deleted products absent."""
-    return current_products(feed(spark, folder, "product_feed"))
+    """Each product's latest state by seqNum; deleted products absent. The silver
+    table is brought up to date arrival by arrival."""
+    lake = Lake.open(spark, "dev", isolated=True)
+    return apply_in_arrivals(lake, feed(spark, folder, "product_feed"), apply_product_changes)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:

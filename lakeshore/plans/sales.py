@@ -17,8 +17,8 @@ from lakeshore.functions.dates import is_iso_date_text, month_index
 from lakeshore.functions.money import money_sum, money_sum_double
 from lakeshore.lake import Lake
 from lakeshore.operators.export import export_json
-from lakeshore.operators.quality import (foreign_key_violations, null_counts,
-                                         primary_key_violations)
+from lakeshore.operators.quality import (QualityError, foreign_key_violations,
+                                         primary_key_violations, require_not_null)
 from lakeshore.operators.tables import insert_values, save_table
 from lakeshore.operators.transforms import MetricView, flag_split, limit_rows
 from lakeshore.plans.feeds import feed
@@ -66,9 +66,21 @@ def metric_query(spark: SparkSession, folder: str) -> DataFrame:
         ["order_month", "store_id"], ["revenue", "line_count"])
 
 
+def load_complete_sales(lake: Lake, sales: DataFrame) -> DataFrame:
+    """Load the silver table of complete sales lines; returns the NULL counts of
+    the columns that the sales fact declares NOT NULL. Any NULL stops the load
+    with a QualityError and leaves the table as it was."""
+    counts = require_not_null(sales, REQUIRED_SALES_COLUMNS)
+    save_table(sales, lake.table("silver", "sales_complete"), "overwrite")
+    return counts
+
+
 def sales_not_null_check(spark: SparkSession, folder: str) -> DataFrame:
-    """NULL counts of the columns the sales fact declares NOT NULL."""
-    return null_counts(_sales(spark, folder), REQUIRED_SALES_COLUMNS)
+    """The NULL counts of a load of the sales feed, stopped or not."""
+    try:
+        return load_complete_sales(Lake.open(spark, "dev", isolated=True), _sales(spark, folder))
+    except QualityError as stopped:
+        return stopped.report
 
 
 def stock_primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
