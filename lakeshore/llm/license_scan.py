@@ -170,22 +170,37 @@ class NoticeFinder:
     def __init__(self, notices: list[tuple[str, str]] = NOTICES, coverage: float = COVERAGE):
         self.coverage = coverage
         self.notices = [(name, words_of(text)) for name, text in notices]
-        self.telling: dict[str, list[tuple[int, int]]] = defaultdict(list)
-        self.votes = []
-        for number, (_, words) in enumerate(self.notices):
+        self.telling: list[list[tuple[str, int]]] = []
+        for _, words in self.notices:
             counts = Counter(words)
             own = [(word, at) for at, word in enumerate(words) if counts[word] == 1 and len(word) >= TELLING]
-            own = own or list(zip(words, range(len(words))))
-            for word, at in own:
-                self.telling[word].append((number, at))
-            self.votes.append(max(1, len(own) // 3))
+            self.telling.append(own or list(zip(words, range(len(words)))))
+        self.votes = [max(1, len(own) // 3) for own in self.telling]
+        self.needed = [frozenset(filter(decides, words)) for _, words in self.notices]
+        self.places: dict[tuple[int, ...], dict[str, list[tuple[int, int]]]] = {}
+
+    def _places(self, numbers: tuple[int, ...]) -> dict[str, list[tuple[int, int]]]:
+        """Where the telling words of these notices stand in them."""
+        if numbers in self.places:
+            return self.places[numbers]
+        places = defaultdict(list)
+        for number in numbers:
+            for word, at in self.telling[number]:
+                places[word].append((number, at))
+        if len(self.places) >= 1000:  # few sets of notices recur; the rest is made again
+            self.places.clear()
+        self.places[numbers] = dict(places)
+        return self.places[numbers]
 
     def find(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(name, coverage, first word, words) of every notice, in order."""
         words = words_of(text)
+        present = set(words)
+        # A notice counts only with all its deciding words, so look for no other.
+        places = self._places(tuple(number for number, needed in enumerate(self.needed) if needed <= present))
         starts: Counter = Counter()
         for place, word in enumerate(words):
-            for number, at in self.telling.get(word, ()):
+            for number, at in places.get(word, ()):
                 starts[number, place - at] += 1
         found = []
         for (number, start), votes in starts.items():
