@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 from lakeshore.operators.quality import (QualityError, expect_or_drop, foreign_key_violations,
                                          null_counts, primary_key_violations, require_not_null,
                                          unique_by_key)
-from lakeshore.operators.transforms import (MetricView, drop_nulls, filter_split, flag_split,
-                                            limit_rows, rename_columns)
+from lakeshore.operators.transforms import (MetricView, drop_nulls, filter_split,
+                                            flag_split, limit_rows, rename_columns)
 
 
 @pytest.fixture()
@@ -105,3 +105,14 @@ def test_unique_by_key_with_nan_and_strings(spark):
     differ = spark.createDataFrame([(1, nan), (1, 1.0)], "k int, x double")
     with pytest.raises(Exception, match="two different"):
         unique_by_key(differ, ["k"]).count()
+
+
+def aggregates_after_one_shuffle(found) -> bool:
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_unique_by_key_holds_no_whole_split(spark):
+    df = spark.range(9).selectExpr("id % 3 as k", "id % 3 as n", "cast(id % 3 as string) as v")
+    assert aggregates_after_one_shuffle(unique_by_key(df.drop("v"), ["k"]))
+    assert aggregates_after_one_shuffle(unique_by_key(df, ["k"]))
