@@ -57,10 +57,10 @@ def limit_rows(df: DataFrame, n: int | None, enabled: bool = True) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove fully identical rows (partial aggregation collapses copies
-    before the shuffle, so even a huge group of copies costs one row per
-    task)."""
-    return df.dropDuplicates()
+    """Remove fully identical rows. They are dealt out by their values first, so
+    that a task holds the distinct rows of its share and not, before the shuffle,
+    those of its whole split of the input, which seldom has copies to save."""
+    return df.repartition(*[F.col(quote_name(c)) for c in df.columns]).dropDuplicates()
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

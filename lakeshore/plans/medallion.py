@@ -4,7 +4,7 @@
   with load time and file lineage, table overwritten (one scan, no shuffle);
 * silver: exact repeats removed over all bronze columns (lineage included,
   so a line in two files keeps both copies), rows with any NULL dropped, then
-  the lineage columns dropped (one shuffle; copies collapse map-side);
+  the lineage columns dropped (one shuffle);
 * gold: two views, the five customers and the five products with the
   highest sales (partial aggregation, then a top-k that keeps five rows per
   task).
@@ -48,7 +48,7 @@ def bronze_load(lake: Lake, landing_dir: str, table: str = BRONZE_SALES,
 
 def clean_sales(bronze: DataFrame) -> DataFrame:
     """Repeats out (lineage included), NULL rows out, then lineage dropped."""
-    return drop_nulls(distinct_rows(bronze)).drop(*BATCH_LINEAGE)
+    return distinct_rows(drop_nulls(bronze)).drop(*BATCH_LINEAGE)
 
 
 def silver_clean(lake: Lake, source: str = BRONZE_SALES, target: str = SILVER_SALES) -> str:

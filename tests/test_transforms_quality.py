@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.quality import (QualityError, expect_or_drop, foreign_key_violations,
                                          null_counts, primary_key_violations, require_not_null,
                                          unique_by_key)
-from lakeshore.operators.transforms import (MetricView, drop_nulls, filter_split,
+from lakeshore.operators.transforms import (MetricView, distinct_rows, drop_nulls, filter_split,
                                             flag_split, limit_rows, rename_columns)
 
 
@@ -112,6 +112,10 @@ def aggregates_after_one_shuffle(found) -> bool:
     return plan.count("Exchange hashpartitioning") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
 
 
+def test_distinct_rows_hold_no_whole_split(spark):
+    assert aggregates_after_one_shuffle(distinct_rows(spark.range(9).selectExpr("id % 3 as k", "cast(id % 3 as string) as v")))
+
+
 def test_unique_by_key_holds_no_whole_split(spark):
     df = spark.range(9).selectExpr("id % 3 as k", "id % 3 as n", "cast(id % 3 as string) as v")
     assert aggregates_after_one_shuffle(unique_by_key(df.drop("v"), ["k"]))
