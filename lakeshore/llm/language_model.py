@@ -3,13 +3,13 @@
 The model knows the words that make up most of the training texts, however many
 that takes: the most frequent ones up to a share of KNOWN of all words, except
 those seen only once. They and the end of a text are dealt by frequency into
-classes of groups of words, equally many of each; a probability is that of the
-class times that of the group in it times that of the word in the group, so the
-outputs of a step grow with the cube root of the vocabulary. The few other words
-share one entry, and their own counts divide its probability among them.
+classes of about equal counts. A probability is that of the class times those of
+the yes-or-no decisions that lead to the word, of which a frequent word has few;
+so the outputs of a step grow with the cube root of the vocabulary. The few other
+words share one entry, and their own counts divide its probability among them.
 It begins as the word frequencies and learns from every training text: each
 task trains on its texts by truncated backpropagation, and Spark averages the
-weights by tokens. State is carried from window to window, so the score of a
+changes by tokens. State is carried from window to window, so the score of a
 text rests on all of it.
 
 Odd input: NULL and empty texts are their end alone. A NULL id belongs to the
@@ -20,7 +20,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
+from heapq import heapreplace
+from itertools import count, repeat
 
 import numpy as np
 import pandas as pd
@@ -32,44 +33,79 @@ from lakeshore.llm.common import cut, read_table
 KNOWN = 0.9
 HIDDEN = 16
 WINDOW = 24
-STREAMS = 64
-RATE = 0.05
+#: Rows of texts that are read side by side. Learning begins with few, for many
+#: small steps, and takes more as it has read more.
+STREAMS = 512
+FIRST_STREAMS = 64
+#: Entries that a task has learned for each further row.
+PER_STREAM = 1_000
+#: Texts of a row on average, and entries of one that is learned.
+TEXTS = 8
+ROW = 240
+RATE = 0.2
 #: Weights that travel in one row when the tasks' models are averaged.
 PIECE = 16_384
+#: Distinct words that a task counts before it passes the counts on.
+WORDS_HELD = 200_000
 
-END = " "  # no word holds a space
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+END = b" "  # no word holds a space
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def _sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows that begin at `first`."""
+    run = np.repeat(np.arange(len(first)), np.diff(first, append=len(rows)))
+    return np.stack([np.bincount(run, column) for column in rows.T], 1).astype(rows.dtype)
 
 
 class RecurrentModel:
-    """`counts` has the count of every entry; entry i is word i % side of group
-    i // side, and group g is in class g // side. The next cube has room for all."""
+    """`counts` has the count of every entry, most frequent first but for the
+    first two. Classes are ranges of entries. So are the two sides of a decision,
+    which is named by the first entry of its second side."""
 
     def __init__(self, counts: np.ndarray, hidden: int = HIDDEN, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.side = side = next(n for n in count(2) if n ** 3 >= len(counts))
-        share = np.full(side ** 3, 1e-9)  # what fills the cube has no word
-        share[:len(counts)] = counts + 0.5
-        words = share.reshape(-1, side)
-        groups = words.sum(1).reshape(-1, side)
-        classes = groups.sum(1)
+        self.side = next(n for n in count(2) if n ** 3 >= len(counts))
+        size = len(counts)
+        ends = np.concatenate([[0], np.cumsum(counts + 0.5)])
+        middle = (ends[1:] + ends[:-1]) / (2 * ends[-1])
+        first = _starts((middle * self.side).astype(int))
+        last = np.append(first[1:], size)
+        self.of_class = np.repeat(np.arange(len(first)), last - first)
+        classes = (ends[last] - ends[first]) / ends[-1]
+        self.next = np.zeros((2, size), np.int32)  # the decision behind each side of one; 0: none
+        bias = np.zeros(size)
+        self.root = np.zeros(len(first), np.int32)
+        owner, place = np.arange(len(first)), None
+        while len(first):
+            more = last - first > 1
+            first, last, owner = first[more], last[more], owner[more]
+            cuts = np.searchsorted(ends, (ends[first] + ends[last]) / 2).clip(first + 1, last - 1)
+            if place is None:
+                self.root[owner] = cuts
+            else:
+                self.next[place[more], owner] = cuts
+            bias[cuts] = np.log((ends[last] - ends[cuts]) / (ends[cuts] - ends[first]))
+            place = np.tile([0, 1], len(cuts))
+            first, last = np.stack([first, cuts], 1).ravel(), np.stack([cuts, last], 1).ravel()
+            owner = np.repeat(cuts, 2)
         self.weights = {
-            "inputs": rng.normal(0, 0.1, (len(counts), 3 * hidden)),
+            "inputs": rng.normal(0, 0.3, (size, hidden)),
+            "gates": rng.normal(0, hidden ** -0.5, (hidden, 3 * hidden)), "gate_bias": np.zeros(3 * hidden),
             "state": rng.normal(0, hidden ** -0.5, (hidden, 3 * hidden)),
-            "classes": np.zeros((1, hidden, side)), "class_bias": np.log(classes / classes.sum())[None],
-            "groups": np.zeros((side, hidden, side)), "group_bias": np.log(groups / groups.sum(1, keepdims=True)),
-            "words": np.zeros((side * side, hidden, side)), "word_bias": np.log(words / words.sum(1, keepdims=True))}
+            "classes": np.zeros((len(classes), hidden)), "class_bias": np.log(classes),
+            "decisions": np.zeros((size, hidden)), "decision_bias": bias}
         self.weights = {name: w.astype(np.float32) for name, w in self.weights.items()}
         self.hidden = hidden
+        self.learned = 0
         self.squares: dict[str, np.ndarray] = {}
         self.grads: dict[str, np.ndarray] = {}
         self.touched: dict[str, np.ndarray] = {}
@@ -88,71 +124,94 @@ class RecurrentModel:
         `after` and the last state; with `learn`, also the gradients, which
         are zero outside the rows in `touched`."""
         w, n = self.weights, self.hidden
-        steps, memory = len(before), [state]
+        steps, memory, after_step = len(before), [], []
+        entered = w["inputs"].take(before.ravel(), 0)
+        goes_on = (before != 0)[:, :, None]  # a text begins after an end, without a state
+        given = (entered @ w["gates"] + w["gate_bias"]).reshape(steps, -1, 3 * n)
         gates = []
         for t in range(steps):
-            given, own = w["inputs"][before[t]], state @ w["state"]
-            mix = _sigmoid(given[:, :2 * n] + own[:, :2 * n])
+            state = state * goes_on[t]
+            memory.append(state)
+            own = state @ w["state"]
+            mix = _sigmoid(given[t, :, :2 * n] + own[:, :2 * n])
             keep, reset = mix[:, :n], mix[:, n:]
-            new = np.tanh(given[:, 2 * n:] + reset * own[:, 2 * n:])
+            new = np.tanh(given[t, :, 2 * n:] + reset * own[:, 2 * n:])
             gates.append((keep, reset, new, own[:, 2 * n:]))
             state = new + keep * (state - new)
-            memory.append(state)
-        hidden, target, weight = np.concatenate(memory[1:]), after.ravel(), real.ravel()
+            after_step.append(state)
         if learn and not self.grads:
             self.grads = {name: np.zeros_like(value) for name, value in w.items()}
-        group, word = np.divmod(target, self.side)
-        scores, back = np.zeros_like(hidden[:, 0]), np.zeros_like(hidden)
-        for names, node, pick in ((("classes", "class_bias"), np.zeros_like(group), group // self.side),
-                                  (("groups", "group_bias"), group // self.side, group % self.side),
-                                  (("words", "word_bias"), group, word)):
-            self._choose(names, node, pick, hidden, weight, scores, back, learn)
+        there = np.flatnonzero(real)
+        there = there[np.argsort(after.ravel()[there])]
+        hidden = np.concatenate(after_step)
+        found, change = self._choose(after.ravel()[there], hidden.take(there, 0), learn)
+        scores = np.zeros_like(hidden[:, 0])
+        scores[there] = found
         if learn:
-            self._backwards(before, memory, gates, back.reshape(steps, -1, n), self.grads)
-        return scores.reshape(after.shape) * real, state, self.grads if learn else {}
-
-    def _choose(self, names, node, pick, hidden, weight, scores, back, learn: bool) -> None:
-        """Adds to `scores` the log-probability of each `pick` among the
-        outputs of its `node`, and to `back` the gradients of `hidden`."""
-        weights, bias = (self.weights[name] for name in names)
-        order = np.argsort(node, kind="stable")
-        used, first = np.unique(node[order], return_index=True)
-        spans = list(zip(used.tolist(), first.tolist(), [*first[1:].tolist(), len(node)]))
-        given, rows, pick = hidden[order], np.arange(len(node)), pick[order]
-        found = bias[node[order]]
-        for c, start, end in spans:
-            found[start:end] += given[start:end] @ weights[c]
-        found = _log_softmax(found)
-        scores[order] += found[rows, pick]
+            back = np.zeros_like(hidden)
+            back[there] = change
+            self._backwards(before.ravel(), entered, goes_on, memory, gates, back.reshape(steps, -1, n))
+        return scores.reshape(after.shape), state, self.grads if learn else {}
+
+    def _choose(self, target: np.ndarray, hidden: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The log-probability of each `target`, which ascend, and the gradients
+        of `hidden`."""
+        w, rows, pick = self.weights, np.arange(len(target)), self.of_class[target]
+        out = w["classes"] @ hidden.T + w["class_bias"][:, None]
+        out -= out.max(0)
+        scores = out[pick, rows]
+        np.exp(out, out=out)
+        total = out.sum(0)
+        scores -= np.log(total)
+        back = np.zeros_like(hidden)
         if learn:
-            error = np.exp(found)
-            error[rows, pick] -= 1
-            error *= weight[order, None]
-            through = np.empty_like(given)
-            for c, start, end in spans:
-                through[start:end] = error[start:end] @ weights[c].T
-                self.grads[names[0]][c] = given[start:end].T @ error[start:end]
-            back[order] += through
-            self.grads[names[1]][used] = np.add.reduceat(error, first)
-            self.touched |= dict.fromkeys(names, used)
-
-    def _backwards(self, before, memory, gates, back, grads) -> None:
-        later, inputs = np.zeros_like(memory[0]), []
+            out /= total
+            out[pick, rows] -= 1
+            back = out.T @ w["classes"]
+            self.grads["classes"][:], self.grads["class_bias"][:] = out @ hidden, out.sum(1)
+        used, node = [], self.root[pick]
+        while True:
+            more = np.flatnonzero(node)
+            if not len(more):
+                break
+            if len(more) < len(node):
+                rows, node = rows[more], node[more]
+            given, weights = hidden.take(rows, 0), w["decisions"].take(node, 0)
+            second = target[rows] >= node
+            lean = np.einsum("ij,ij->i", given, weights) + w["decision_bias"][node]
+            lean = np.where(second, lean, -lean)
+            scores[rows] += np.minimum(lean, 0) - np.log(1 + np.exp(-np.abs(lean)))
+            if learn:
+                error = _sigmoid(-lean) * np.where(second, -1, 1).astype(lean.dtype)
+                back[rows] += error[:, None] * weights
+                first = _starts(node)  # ranges ascend with the targets
+                used.append(node[first])
+                self.grads["decisions"][used[-1]] = _sums(error[:, None] * given, first)
+                self.grads["decision_bias"][used[-1]] = np.add.reduceat(error, first)
+            node = self.next[second.astype(np.int8), node]
+        if learn:
+            self.touched |= dict.fromkeys(("decisions", "decision_bias"), np.concatenate([*used, np.zeros(0, np.int32)]))
+        return scores, back
+
+    def _backwards(self, before, entered, goes_on, memory, gates, back) -> None:
+        w, grads, later = self.weights, self.grads, np.zeros_like(memory[0])
+        change = np.empty((*back.shape[:2], 3 * self.hidden), back.dtype)
         grads["state"][:] = 0
-        for t in reversed(range(len(before))):
+        for t in reversed(range(len(back))):
             (keep, reset, new, own), total = gates[t], back[t] + later
             d_new = total * (1 - keep) * (1 - new * new)
             d_keep = total * (memory[t] - new) * keep * (1 - keep)
             d_reset = d_new * own * reset * (1 - reset)
-            inputs.append(np.hstack([d_keep, d_reset, d_new]))
-            through = np.hstack([d_keep, d_reset, d_new * reset])
+            np.concatenate([d_keep, d_reset, d_new], 1, out=change[t])
+            through = np.concatenate([d_keep, d_reset, d_new * reset], 1)
             grads["state"] += memory[t].T @ through
-            later = total * keep + through @ self.weights["state"].T
-        entries, change = before[::-1].ravel(), np.concatenate(inputs)
-        order = np.argsort(entries, kind="stable")
-        found, first = np.unique(entries[order], return_index=True)
-        self.touched["inputs"] = found
-        grads["inputs"][found] = np.add.reduceat(change[order], first)
+            later = (total * keep + through @ w["state"].T) * goes_on[t]
+        change = change.reshape(len(before), -1)
+        grads["gates"][:], grads["gate_bias"][:] = entered.T @ change, change.sum(0)
+        order = np.argsort(before)
+        first = _starts(before[order])
+        self.touched["inputs"] = found = before[order[first]]
+        grads["inputs"][found] = _sums((change @ w["gates"].T).take(order, 0), first)
 
     def _learn(self, tokens: float) -> None:
         """A step along the last gradients, which then are zero again."""
@@ -160,7 +219,7 @@ class RecurrentModel:
             self.squares = {name: np.full_like(w, 1e-4) for name, w in self.weights.items()}
         for name, grads in self.grads.items():
             rows = self.touched.get(name, slice(None))
-            grad = grads[rows] / tokens
+            grad = grads[rows] / np.float32(tokens)
             squares = self.squares[name][rows] + grad * grad
             self.squares[name][rows] = squares
             self.weights[name][rows] -= RATE * grad / np.sqrt(squares)
@@ -168,61 +227,106 @@ class RecurrentModel:
 
     def read(self, texts: list[np.ndarray], learn: bool = False) -> np.ndarray:
         """The natural log-probability of each text, an array of entries that
-        ends with the end. Texts are read side by side, longest first."""
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+        ends with the end. Texts are read in rows of about the same length."""
         scores = np.zeros(len(texts))
-        for group in (order[i:i + STREAMS] for i in range(0, len(order), STREAMS)):
-            state = np.zeros((len(group), self.hidden), np.float32)
-            last = np.array([texts[i][-1] for i in group])  # a text begins after an end
-            for start in range(0, len(texts[group[0]]), WINDOW):
-                group = [i for i in group if len(texts[i]) > start]
-                steps = min(WINDOW, len(texts[group[0]]) - start)
-                after, real = np.zeros((steps, len(group)), np.int64), np.zeros((steps, len(group)), np.float32)
-                for column, i in enumerate(group):
-                    part = texts[i][start:start + steps]
-                    after[:len(part), column], real[:len(part), column] = part, 1
-                before = np.vstack([last[None, :len(group)], after[:-1]])
-                found, state, _ = self.window(before, after, real, state[:len(group)], learn)
-                scores[group] += found.sum(0, dtype=np.float64)
-                last = after[-1]
-                if learn:
-                    self._learn(real.sum())
+        for start in range(0, len(texts), STREAMS * TEXTS):
+            part = range(start, min(start + STREAMS * TEXTS, len(texts)))
+            rows = [(0, row, []) for row in range(min(STREAMS, len(part)))]
+            for i in sorted(part, key=lambda i: -len(texts[i])):  # always to the shortest row
+                size, row, members = rows[0]
+                members.append(i)
+                heapreplace(rows, (size + len(texts[i]), row, members))
+            rows.sort(reverse=True)
+            ids = [i for _, _, members in rows for i in members]
+            found = self._read_rows(np.concatenate([texts[i] for i in ids]), np.array([size for size, _, _ in rows]), False)
+            lengths = np.array([len(texts[i]) for i in ids])
+            scores[ids] = np.add.reduceat(found, np.cumsum(lengths) - lengths)
         return scores
 
-
-def entries_of(texts: pd.Series, numbers: dict[bytes, int]) -> list[np.ndarray]:
-    """Texts as entries; 0 is the end and 1 any word without a number."""
-    return [np.array([*(numbers.get(word, 1) for word in (text or b"").lower().split()), 0], np.int64) for text in texts]
+    def learn(self, texts: list[np.ndarray]) -> None:
+        """Learn from all entries of the texts, cut into rows of the same length.
+        What a cut leaves of a text is read like a text of its own."""
+        flat, done = np.concatenate(texts), 0
+        while done < len(flat):
+            streams = min(STREAMS, max(FIRST_STREAMS, self.learned // PER_STREAM))
+            part = flat[done:done + streams * ROW]
+            done += len(part)
+            self.learned += len(part)
+            rows = min(streams, -(-len(part) // WINDOW))
+            self._read_rows(part, np.array([len(p) for p in np.array_split(part, rows)]), True)
+
+    def _read_rows(self, flat: np.ndarray, sizes: np.ndarray, learn: bool) -> np.ndarray:
+        """The log-probability of every entry in rows of the given sizes, longest first."""
+        found, first = np.zeros(len(flat)), np.cumsum(sizes) - sizes
+        state, last = np.zeros((len(sizes), self.hidden), np.float32), np.zeros(len(sizes), flat.dtype)
+        for start in range(0, sizes[0], WINDOW):
+            n, place = np.count_nonzero(sizes > start), np.arange(start, min(start + WINDOW, sizes[0]))[:, None]
+            real, at = place < sizes[:n], first[:n] + place
+            after = np.where(real, flat[np.minimum(at, len(flat) - 1)], 0)
+            scores, state, _ = self.window(np.vstack([last[None, :n], after[:-1]]), after, real, state[:n], learn)
+            found[at[real]] = scores[real]
+            last = after[-1]
+            if learn:
+                self._learn(real.sum())
+        return found
+
+
+def words_of(text: bytes | None) -> list[bytes]:
+    return (text or b"").lower().split()
+
+
+def entries(words: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    """Words as entries; 0 is the end, which is added, and 1 any word without a number."""
+    found = np.zeros(len(words) + 1, np.int32)
+    found[:-1] = np.fromiter(map(numbers.get, words, repeat(1)), np.int32, len(words))
+    return found
 
 
 def train(texts: DataFrame, model: RecurrentModel, numbers: dict[bytes, int]) -> None:
     """One pass over all rows of a binary column `text`."""
     def shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = 0
+        tokens, begun = 0, model.flat()
         for batch in batches:
-            entries = entries_of(batch["text"], numbers)
-            tokens += sum(map(len, entries))
-            model.read(entries, learn=True)
-        if tokens:
-            values = model.flat()
-            for piece, at in enumerate(range(0, len(values), PIECE)):
-                yield pd.DataFrame({"piece": [piece], "tokens": [float(tokens)], "weights": [values[at:at + PIECE].tobytes()]})
+            found = [entries(words_of(text), numbers) for text in batch["text"]]
+            tokens += sum(map(len, found))
+            model.learn(found)
+        if tokens:  # what the task did not meet is zero, which takes no room in a shuffle
+            change = (model.flat() - begun).astype(np.float16)
+            for piece, at in enumerate(range(0, len(change), PIECE)):
+                yield pd.DataFrame({"piece": [piece], "tokens": [float(tokens)], "change": [change[at:at + PIECE].tobytes()]})
 
     def mean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         totals: Counter = Counter()
         for batch in batches:
-            for piece, tokens, weights in batch.itertuples(index=False):
-                sums[piece] = sums.get(piece, 0) + np.frombuffer(weights, np.float32) * np.float64(tokens)
+            for piece, tokens, change in batch.itertuples(index=False):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(change, np.float16) * np.float64(tokens)
                 totals[piece] += tokens
         for piece, values in sums.items():
             yield pd.DataFrame({"piece": [piece], "tokens": [totals[piece]],
-                                "weights": [(values / totals[piece]).astype(np.float32).tobytes()]})
+                                "change": [(values / totals[piece]).astype(np.float32).tobytes()]})
 
-    row = "piece int, tokens double, weights binary"
+    row = "piece int, tokens double, change binary"
     pieces = texts.select("text").mapInPandas(shard, row).repartition("piece").mapInPandas(mean, row).collect()
     if pieces:  # together as large as the model
-        model.load(np.frombuffer(b"".join(p.weights for p in sorted(pieces, key=lambda p: p.piece)), np.float32))
+        change = np.frombuffer(b"".join(p.change for p in sorted(pieces, key=lambda p: p.piece)), np.float32)
+        model.load(model.flat() + change)
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, c) of all words in a binary column `text`, an END for each text."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                held.update(words_of(text))
+                held[END] += 1
+                if len(held) > WORDS_HELD:
+                    yield pd.DataFrame({"word": [*held], "c": [*held.values()]})
+                    held = Counter()
+        yield pd.DataFrame({"word": [*held], "c": [*held.values()]})
+
+    return texts.select("text").mapInPandas(counted, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
 def least_count(counts: DataFrame, total: int) -> int:
@@ -239,43 +343,47 @@ def least_count(counts: DataFrame, total: int) -> int:
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """`docs` (doc_id, text) with token counts, `base_score` from word counts
     and `score` from the model, which learns where `held_out` is false."""
-    docs = cut(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", held_out.alias("held_out"), "text"))
-    plain = F.translate(F.coalesce("text", F.lit("")), CAPITALS, CAPITALS.lower())
-    words = F.concat(F.regexp_extract_all(plain, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), F.array(F.lit(END)))
-    pairs = cut(docs.select("row", "held_out", F.explode(words).alias("word"))
-                .groupBy("row", "held_out", "word").agg(F.count("*").alias("times")))
-    counts = cut(pairs.where(~F.col("held_out")).groupBy("word").agg(F.sum("times").alias("c")))
+    docs = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
+    training = docs.where(~F.col("held_out"))
+    counts = cut(word_counts(training))
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.where((F.col("word") != END) & (F.col("c") >= least_count(counts, total))).orderBy(F.desc("c"), "word").collect()
+    least = least_count(counts, total)
+    top = counts.where((F.col("word") != END) & (F.col("c") >= least)).orderBy(F.desc("c"), "word").collect()
     ends = counts.where(F.col("word") == END).select("c").first()
     rare, rare_words = total - sum(row.c for row in top) - (ends.c if ends else 0), distinct - len(top) - bool(ends)
 
-    # Frequent words meet their counts by broadcast, so that none is a hot key.
-    known = F.broadcast(docs.sparkSession.createDataFrame(
-        [(row.word, row.c) for row in top] + [(END, ends.c if ends else 0)], "word string, c long"))
-    frequent = pairs.join(known, "word").withColumn("rare", F.lit(False))
-    others = pairs.join(known, "word", "left_anti").join(counts, "word", "left").withColumn("rare", F.lit(True))
-    c = F.coalesce("c", F.lit(0))
-    sums = frequent.unionByName(others).groupBy("row").agg(
-        F.sum("times").alias("n_tokens"), F.sum(F.when(c > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("times") * F.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))).alias("base_score"),
-        F.sum(F.when(F.col("rare"), F.col("times") * F.log10((c + 0.5) / (rare + 0.5 * (rare_words + 1))))
-              .otherwise(0.0)).alias("rare_score"))
-
-    numbers = {row.word.encode(): i for i, row in enumerate(top, 2)}
-    model = RecurrentModel(np.array([ends.c if ends else 0, rare, *(row.c for row in top)]))
-    texts = docs.withColumn("text", F.col("text").cast("binary"))
-    train(texts.where(~F.col("held_out")), model, numbers)
-
-    @F.pandas_udf("double")
-    def model_score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series(model.read(entries_of(batch, numbers)) / np.log(10))
+    numbers = {bytes(row.word): i for i, row in enumerate(top, 2)}
+    sizes = np.array([ends.c if ends else 0, rare, *(row.c for row in top)])
+    model = RecurrentModel(sizes)
+    train(training, model, numbers)
+    plain = np.log10((sizes + 0.5) / (total + 0.5 * (distinct + 1)))
+    plain[1] = 0  # other words have counts of their own
 
-    scored = texts.select("row", "doc_id", "held_out", model_score("text").alias("model_score"))
-    return scored.join(sums, "row").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score",
-        (F.col("model_score") + F.col("rare_score")).alias("score"))
+    @F.pandas_udf("n_tokens long, common long, base double, model double, words array<binary>, times array<long>")
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, others = [], []
+            for words in map(words_of, batch):
+                found.append(entries(words, numbers))
+                others.append(Counter(words[i] for i in np.flatnonzero(found[-1] == 1)))
+            yield pd.DataFrame({
+                "n_tokens": [len(e) for e in found], "common": [np.count_nonzero((e != 1) & (sizes[e] > 0)) for e in found],
+                "base": [plain[e].sum() for e in found], "model": model.read(found) / np.log(10),
+                "words": [[*c] for c in others], "times": [[*c.values()] for c in others]})
+
+    scored = cut(docs.select("doc_id", "held_out", read("text").alias("found")).select("doc_id", "held_out", "found.*"))
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
+    others = scored.select("row", F.inline(F.arrays_zip("words", "times"))).join(
+        counts.where(F.col("c") < least).withColumnRenamed("word", "words"), "words", "left")
+    c = F.coalesce("c", F.lit(0))
+    sums = others.groupBy("row").agg(
+        F.sum(F.when(c > 0, F.col("times")).otherwise(0)).alias("seen"),
+        F.sum(F.col("times") * F.log10((c + 0.5) / (total + 0.5 * (distinct + 1)))).alias("rare_base"),
+        F.sum(F.col("times") * F.log10((c + 0.5) / (rare + 0.5 * (rare_words + 1)))).alias("rare_score"))
+    return scored.drop("words", "times").join(sums, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("common") + F.coalesce("seen", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("model") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,3 +52,18 @@ def test_known_words_grow_with_the_texts(spark):
         assert len(known) > distinct / 4 and RecurrentModel(np.array(known)).side ** 3 >= len(known)
     once = spark.range(50).selectExpr("concat('w', id) as word", "1 as c")
     assert least_count(once, 50) == 2
+
+
+def test_a_text_scores_the_same_beside_others():
+    rng = np.random.default_rng(3)
+    texts = [np.append(rng.integers(1, 90, n), 0) for n in (0, 700, 3, 50, 24, 1)]
+    model = RecurrentModel(np.arange(90, 0, -1))
+    model.learn(texts)
+    assert np.allclose(model.read(texts), [model.read([text])[0] for text in texts], rtol=1e-4)
+
+
+def test_a_long_text_does_not_hold_up_learning(monkeypatch):
+    steps, real = [], RecurrentModel.window
+    monkeypatch.setattr(RecurrentModel, "window", lambda self, before, *rest: steps.append(len(before)) or real(self, before, *rest))
+    RecurrentModel(np.arange(90, 0, -1)).learn([np.append(np.ones(5_000, int), 0), *[np.array([5, 0])] * 500])
+    assert sum(steps) < 500
