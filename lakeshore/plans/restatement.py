@@ -11,13 +11,15 @@ the log does not know; the next load drops it and counts the lines anew.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import is_iso_date_text
 from lakeshore.functions.money import money_sum
 from lakeshore.lake import Lake
-from lakeshore.operators.tables import create_table, insert_partitions, table_exists
+from lakeshore.operators.tables import create_table, insert_partitions, save_table, table_exists
 from lakeshore.plans.feeds import feed
 from lakeshore.sources.schemas import SALES_COLUMNS, SALES_SCHEMA, ddl_types
 
@@ -80,10 +82,21 @@ def revenue_log(lake: Lake) -> DataFrame:
 
 
 def add_landed_sales(lake: Lake, sales: DataFrame) -> None:
-    """One load for each month of arrival, which ``source_file`` names, in order."""
+    """One load for each month of arrival, which ``source_file`` names, in order.
+
+    The rows are first dealt out by month, so that each load reads its own and not
+    the whole feed. Rows without a ``source_file`` are left out."""
     arrived = F.regexp_extract("source_file", r"\d{4}-\d{2}", 0)
-    for row in sales.select(arrived.alias("month")).distinct().orderBy("month").collect():  # one for each month
-        add_sales(lake, sales.where(arrived == row.month), row.month)
+    landed = lake.table("silver", f"landed_sales_{uuid.uuid4().hex[:12]}")
+    save_table(sales.where(F.col("source_file").isNotNull()).select(*SALES_COLUMNS, arrived.alias("arrival_month")), landed,
+               partition_by=["arrival_month"])
+    try:
+        rows = lake.spark.table(landed)
+        for (month,) in rows.select("arrival_month").distinct().orderBy("arrival_month").collect():  # one for each month
+            # A name without a month is empty text, which a partition holds as NULL.
+            add_sales(lake, rows.where(F.col("arrival_month").eqNullSafe(month)), month or "")
+    finally:
+        lake.spark.sql(f"DROP TABLE IF EXISTS {landed}")
 
 
 def monthly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from lakeshore.plans import quarantine, restatement, sales
 from lakeshore.plans.gold import product_insights
 from lakeshore.sources.schemas import SALES_SCHEMA
@@ -106,3 +108,13 @@ def test_average_is_rounded_once(spark):
                                           "0D AS discount_amount", "'x' AS order_date")
     found = {r.product_name: r.avg_order_value for r in product_insights(lines.unionByName(many), products).collect()}
     assert found == {"half": 12.35, "below": 12.34, "none": None, "refund": -0.01}
+
+
+def test_the_feed_is_read_once_for_all_months(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda number: reads.add(1) or number, "long").asNondeterministic()
+    files = [line(n, file=f"sales_2025-0{n}_0001.csv") for n in range(1, 5)] + [line(5, file="late.csv")]
+    sales = spark.createDataFrame(files, SCHEMA).withColumn("transaction_id", seen("transaction_id"))
+    restatement.add_landed_sales(lake, sales)
+    assert reads.value == len(files)
+    assert [(row[1], row[2]) for row in log(lake)] == [("", 1), *((f"2025-0{n}", 1) for n in range(1, 5))]
