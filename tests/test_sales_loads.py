@@ -118,3 +118,8 @@ def test_the_feed_is_read_once_for_all_months(spark, lake):
     restatement.add_landed_sales(lake, sales)
     assert reads.value == len(files)
     assert [(row[1], row[2]) for row in log(lake)] == [("", 1), *((f"2025-0{n}", 1) for n in range(1, 5))]
+
+
+def test_rows_are_dealt_out_once_to_be_judged(spark):
+    plan = quarantine.judged_lines(spark.createDataFrame([line(1)], SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
