@@ -120,3 +120,9 @@ def test_unique_by_key_holds_no_whole_split(spark):
     df = spark.range(9).selectExpr("id % 3 as k", "id % 3 as n", "cast(id % 3 as string) as v")
     assert aggregates_after_one_shuffle(unique_by_key(df.drop("v"), ["k"]))
     assert aggregates_after_one_shuffle(unique_by_key(df, ["k"]))
+
+
+def test_unique_by_key_holds_rows_and_not_counts_of_every_column(spark):
+    found = unique_by_key(spark.range(9).selectExpr("id % 3 as k", "id % 3 as n", "id % 3 / 2 as x"), ["k"])
+    assert "HashAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 0.0), (1, 1, 0.5), (2, 2, 1.0)]
