@@ -83,3 +83,11 @@ def test_work_root_reads_the_session_checkpoint_folder(spark):
     assert work_root(spark) == root
     lake = Lake.open(spark, "dev", isolated=True)
     assert lake.root.startswith(root + "/runs/")
+
+
+def test_rescue_builds_an_object_only_for_rows_that_do_not_fit(spark):
+    df = spark.createDataFrame([("1", "2"), ("x", "2"), ("x", "y"), (None, "3")], "a string, b string")
+    out = type_with_rescue(df, {"a": cast_parser("int"), "b": cast_parser("int")})
+    assert [tuple(r) for r in out.collect()] == [
+        (1, 2, None), (None, 2, '{"a":"x"}'), (None, None, '{"a":"x","b":"y"}'), (None, 3, None)]
+    assert "size(map_filter" not in out._jdf.queryExecution().optimizedPlan().toString()
