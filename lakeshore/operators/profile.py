@@ -1,7 +1,9 @@
-"""Exact counts of all columns of a table from one scan."""
+"""Exact counts of all columns of a table, column by column."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,15 @@ def column_counts(df: DataFrame) -> DataFrame:
     """(position, row_count, null_count, distinct_count) per column, positions
     from 1; no rows for an empty table.
 
-    Every row is turned into its cells, which are counted by column and value in
-    the task that reads them. So a frequent value costs one row per task, and the
-    table is read once, however many columns it has. Values are compared as text,
-    which tells all values of a simple type apart.
+    A column's values are counted in the task that reads them, so a frequent value
+    costs one row per task. Each column is read by tasks of its own, which a table
+    stored by column allows at no further cost. So a task holds the distinct values
+    of one column, however many the table has.
     """
-    cells = F.posexplode(F.array(*[F.col(quote_name(c)).cast("string") for c in df.columns])).alias("place", "value")
-    values = df.select(cells).groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
-    return (values.groupBy((F.col("place") + 1).alias("position"))
-            .agg(F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
-                 .alias("null_count"), F.count("value").alias("distinct_count")))
+    def counts(place: int, column: str) -> DataFrame:
+        values = df.groupBy(F.col(quote_name(column)).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.groupBy(F.lit(place).alias("position")).agg(
+            F.sum("n").alias("row_count"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+            .alias("null_count"), F.count("value").alias("distinct_count"))
+
+    return reduce(DataFrame.unionAll, [counts(place, column) for place, column in enumerate(df.columns, 1)])

@@ -1,4 +1,5 @@
 import os
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -14,6 +15,13 @@ def test_counts_of_all_columns(spark):
     assert column_counts(df.limit(0)).count() == 0
 
 
+def test_a_task_counts_one_column(spark, tmp_path, capsys):
+    spark.range(10).selectExpr("id as a", "id % 3 as b", "'x' as c").write.parquet(f"{tmp_path}/t")
+    column_counts(spark.read.parquet(f"{tmp_path}/t")).explain("formatted")
+    read = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert sorted(read) == ["a:bigint", "b:bigint", "c:string"]
+
+
 def test_star_schema_is_described(spark, data_dir):
     rows = describe_star_schema(spark, os.path.join(data_dir, "sf0.001")).collect()
     assert {(r.table_name, r.column_name, r.position) for r in rows} == {
