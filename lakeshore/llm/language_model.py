@@ -62,10 +62,20 @@ def _starts(values: np.ndarray) -> np.ndarray:
 
 def _sums(rows: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sums of runs of rows that begin at `first`."""
+    if len(rows) > 3 * len(first):  # faster for long runs only
+        return np.add.reduceat(rows.astype(float), first, 0).astype(rows.dtype)
     run = np.repeat(np.arange(len(first)), np.diff(first, append=len(rows)))
     return np.stack([np.bincount(run, column) for column in rows.T], 1).astype(rows.dtype)
 
 
+def _put(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """`table[at] = rows`, each row copied as one value."""
+    if table.ndim > 1:
+        whole = np.dtype((np.void, table[0].nbytes))
+        table, rows = table.view(whole)[:, 0], np.ascontiguousarray(rows).view(whole)[:, 0]
+    table[at] = rows
+
+
 class RecurrentModel:
     """`counts` has the count of every entry, most frequent first but for the
     first two. Classes are ranges of entries. So are the two sides of a decision,
@@ -183,12 +193,12 @@ class RecurrentModel:
             scores[rows] += np.minimum(lean, 0) - np.log(1 + np.exp(-np.abs(lean)))
             if learn:
                 error = _sigmoid(-lean) * np.where(second, -1, 1).astype(lean.dtype)
-                back[rows] += error[:, None] * weights
+                _put(back, rows, back.take(rows, 0) + error[:, None] * weights)
                 first = _starts(node)  # ranges ascend with the targets
                 used.append(node[first])
-                self.grads["decisions"][used[-1]] = _sums(error[:, None] * given, first)
+                _put(self.grads["decisions"], used[-1], _sums(error[:, None] * given, first))
                 self.grads["decision_bias"][used[-1]] = np.add.reduceat(error, first)
-            node = self.next[second.astype(np.int8), node]
+            node = self.next.take(second * self.next.shape[1] + node)
         if learn:
             self.touched |= dict.fromkeys(("decisions", "decision_bias"), np.concatenate([*used, np.zeros(0, np.int32)]))
         return scores, back
@@ -211,19 +221,19 @@ class RecurrentModel:
         order = np.argsort(before)
         first = _starts(before[order])
         self.touched["inputs"] = found = before[order[first]]
-        grads["inputs"][found] = _sums((change @ w["gates"].T).take(order, 0), first)
+        _put(grads["inputs"], found, _sums((change @ w["gates"].T).take(order, 0), first))
 
     def _learn(self, tokens: float) -> None:
         """A step along the last gradients, which then are zero again."""
         if not self.squares:
             self.squares = {name: np.full_like(w, 1e-4) for name, w in self.weights.items()}
         for name, grads in self.grads.items():
-            rows = self.touched.get(name, slice(None))
-            grad = grads[rows] / np.float32(tokens)
-            squares = self.squares[name][rows] + grad * grad
-            self.squares[name][rows] = squares
-            self.weights[name][rows] -= RATE * grad / np.sqrt(squares)
-            grads[rows] = 0
+            rows = self.touched.get(name, np.arange(len(grads)))
+            grad = grads.take(rows, 0) / np.float32(tokens)
+            squares = self.squares[name].take(rows, 0) + grad * grad
+            _put(self.squares[name], rows, squares)
+            _put(self.weights[name], rows, self.weights[name].take(rows, 0) - RATE * grad / np.sqrt(squares))
+            _put(grads, rows, np.zeros_like(grad))
 
     def read(self, texts: list[np.ndarray], learn: bool = False) -> np.ndarray:
         """The natural log-probability of each text, an array of entries that

@@ -3,7 +3,7 @@ import zlib
 
 import numpy as np
 
-from lakeshore.llm.language_model import KNOWN, RecurrentModel, document_scores, least_count
+from lakeshore.llm.language_model import KNOWN, RecurrentModel, _put, _sums, document_scores, least_count
 
 
 def test_gradients_match_differences():
@@ -67,3 +67,13 @@ def test_a_long_text_does_not_hold_up_learning(monkeypatch):
     monkeypatch.setattr(RecurrentModel, "window", lambda self, before, *rest: steps.append(len(before)) or real(self, before, *rest))
     RecurrentModel(np.arange(90, 0, -1)).learn([np.append(np.ones(5_000, int), 0), *[np.array([5, 0])] * 500])
     assert sum(steps) < 500
+
+
+def test_sums_of_long_and_short_runs_go_to_their_rows():
+    rows = np.arange(24, dtype=np.float32).reshape(12, 2)
+    for first in (np.array([0, 5]), np.array([0, 1, 2, 5, 6, 9])):
+        sums = _sums(rows, first)
+        assert np.array_equal(sums, [part.sum(0) for part in np.split(rows, first[1:])])
+        table = np.zeros((20, 2), np.float32)
+        _put(table, 2 * first, sums)
+        assert np.array_equal(table[2 * first], sums) and table.sum() == rows.sum()
